@@ -69,3 +69,21 @@ def week_start(date_col) -> Column:
     """The Monday on or before a date."""
     d = as_column(date_col)
     return F.date_sub(d, F.weekday(d))
+
+
+def _epoch_ntz() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def ntz_to_instant(ts) -> Column:
+    """Read a zone-less timestamp as UTC: the TIMESTAMP with the same wall-clock digits in UTC.
+
+    Event-time operators (watermarks) need TIMESTAMP; this mapping is exact
+    and independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), as_column(ts)))
+
+
+def instant_to_ntz(ts) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(ts)), _epoch_ntz())

@@ -107,6 +107,8 @@ FACT_COLUMNS = (
 
 # ---------------------------------------------------------------- cleaning
 
+CLEANING_STEPS = ("nulls", "fare", "distance")
+
 
 def cleaning_rules(raw: DataFrame):
     """``(name, keep predicate)`` in order; a rule whose column is absent keeps all.
@@ -114,11 +116,12 @@ def cleaning_rules(raw: DataFrame):
     The pickup need only be present here: unparseable text survives cleaning
     and becomes null when the transform parses it.
     """
-    return [
-        ("nulls", not_missing(raw, REQUIRED_FIELDS)),
-        ("fare", in_range(raw, "fare_amount", *FARE_RANGE)),
-        ("distance", in_range(raw, "trip_distance", *DISTANCE_RANGE)),
-    ]
+    predicates = (
+        not_missing(raw, REQUIRED_FIELDS),
+        in_range(raw, "fare_amount", *FARE_RANGE),
+        in_range(raw, "trip_distance", *DISTANCE_RANGE),
+    )
+    return list(zip(CLEANING_STEPS, predicates))
 
 
 def keeps(raw: DataFrame) -> Column:

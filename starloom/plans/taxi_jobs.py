@@ -136,6 +136,33 @@ def taxi_star_database_export(
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star.fact_trips.schema.fields])
 
 
+# ---------------------------------------------------------------- landed CSV
+
+# Declared schema of a landed trip export: the order key and coordinates are
+# typed, everything else is raw text.
+LANDED_TRIPS_SCHEMA = (
+    "row_id bigint, VendorID string, tpep_pickup_datetime string, tpep_dropoff_datetime string, "
+    "passenger_count string, trip_distance string, RatecodeID string, store_and_fwd_flag string, "
+    "PULocationID string, DOLocationID string, payment_type string, fare_amount string, extra string, "
+    "mta_tax string, tip_amount string, tolls_amount string, improvement_surcharge string, "
+    "total_amount string, congestion_surcharge string, pickup_longitude double, pickup_latitude double, "
+    "dropoff_longitude double, dropoff_latitude double"
+)
+
+
+def read_landed_trips(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a headered trip CSV folder with the declared schema; empty text is null."""
+    return read_csv(spark, csv_path, schema=LANDED_TRIPS_SCHEMA)
+
+
+def read_landed_trips_text(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a trip CSV folder as text, missing-value tokens as null, ``row_id`` as bigint."""
+    from starloom.sources.csv import read_csv_strings
+
+    df = read_csv_strings(spark, csv_path)
+    return df.withColumn(taxi.ORDER, F.col(taxi.ORDER).try_cast("bigint"))
+
+
 # ---------------------------------------------------------------- row-level operators
 
 
