@@ -1,3 +1,109 @@
-"""Reference SQL (DuckDB dialect) stating what the happiness queries return, used to test them."""
+"""Reference SQL (DuckDB dialect) stating what the happiness queries return."""
 
-BY_QUERY: dict[str, str] = {}
+from __future__ import annotations
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+HARMONIZED_CTE = f"""stacked AS (
+  SELECT trim(country, {_WS}) AS country, 2019 AS year, score FROM happiness_2019
+  UNION ALL SELECT trim(country_name, {_WS}), 2020, ladder_score FROM happiness_2020),
+harmonized AS (
+  SELECT country, CAST(year AS INTEGER) AS year, max(score) AS score FROM stacked
+  WHERE country IS NOT NULL AND country <> '' GROUP BY country, year),
+scored AS (SELECT * FROM harmonized WHERE score IS NOT NULL)"""
+
+RANKED_CTE = f"""{HARMONIZED_CTE},
+ranked AS (SELECT country, year, score, CAST(rank() OVER (PARTITION BY year ORDER BY score DESC) AS INTEGER) AS rank
+           FROM scored)"""
+
+FENCES_CTE = f"""{HARMONIZED_CTE},
+q AS (SELECT year, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.75) AS q3 FROM scored GROUP BY year),
+fenced AS (SELECT s.country, s.year, s.score, q.q1, q.q3, q.q1 - 1.5 * (q.q3 - q.q1) AS lower_fence,
+             q.q3 + 1.5 * (q.q3 - q.q1) AS upper_fence FROM scored s JOIN q USING (year))"""
+
+HARMONIZED = f"WITH {HARMONIZED_CTE} SELECT * FROM harmonized"
+
+RANKS = f"WITH {RANKED_CTE} SELECT * FROM ranked"
+
+NORMALIZED_SCORES = f"""WITH {HARMONIZED_CTE},
+mm AS (SELECT year, min(score) AS lo, max(score) AS hi FROM scored GROUP BY year)
+SELECT s.country, s.year, CASE WHEN hi <> lo THEN (s.score - lo) / (hi - lo) END AS score_norm
+FROM scored s JOIN mm USING (year)"""
+
+IQR_OUTLIERS = f"""WITH {FENCES_CTE}
+SELECT *, score < lower_fence OR score > upper_fence AS is_outlier FROM fenced"""
+
+DIM_COUNTRY = f"""WITH {HARMONIZED_CTE}
+SELECT CAST(row_number() OVER (ORDER BY country) AS BIGINT) AS country_id, country
+FROM (SELECT DISTINCT country FROM scored)"""
+
+DIM_YEAR = f"""WITH {HARMONIZED_CTE}
+SELECT CAST(row_number() OVER (ORDER BY year) AS BIGINT) AS year_id, year FROM (SELECT DISTINCT year FROM scored)"""
+
+STAR_FACT = f"""WITH {FENCES_CTE},
+mm AS (SELECT year, min(score) AS lo, max(score) AS hi FROM scored GROUP BY year),
+ranked AS (SELECT country, year, CAST(rank() OVER (PARTITION BY year ORDER BY score DESC) AS INTEGER) AS rank
+           FROM scored),
+dim_country AS (SELECT CAST(row_number() OVER (ORDER BY country) AS BIGINT) AS country_id, country
+                FROM (SELECT DISTINCT country FROM scored)),
+dim_year AS (SELECT CAST(row_number() OVER (ORDER BY year) AS BIGINT) AS year_id, year
+             FROM (SELECT DISTINCT year FROM scored))
+SELECT c.country_id, y.year_id, f.country, f.year, f.score,
+  CASE WHEN mm.hi <> mm.lo THEN (f.score - mm.lo) / (mm.hi - mm.lo) END AS score_norm, r.rank,
+  f.score < f.lower_fence OR f.score > f.upper_fence AS is_outlier
+FROM fenced f JOIN mm USING (year) JOIN ranked r USING (country, year)
+JOIN dim_country c USING (country) JOIN dim_year y USING (year)"""
+
+SCORE_CHANGE = f"""WITH {RANKED_CTE}
+SELECT a.country, a.score AS score_2019, b.score AS score_2020, b.score - a.score AS change,
+  a.rank AS rank_2019, b.rank AS rank_2020, CAST(a.rank - b.rank AS INTEGER) AS rank_change
+FROM ranked a JOIN ranked b ON a.country = b.country AND a.year = 2019 AND b.year = 2020"""
+
+TOP_COUNTRIES = f"WITH {RANKED_CTE} SELECT * FROM ranked WHERE rank <= 10"
+
+ROWS_PER_YEAR = """SELECT CAST(2019 AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS "rows" FROM happiness_2019
+UNION ALL SELECT CAST(2020 AS INTEGER), CAST(count(*) AS BIGINT) FROM happiness_2020"""
+
+COLUMNS_BY_YEAR = """SELECT CAST(right(table_name, 4) AS INTEGER) AS year, CAST(ordinal_position AS INTEGER) AS position,
+  column_name AS "column"
+FROM information_schema.columns WHERE table_name IN ('happiness_2019', 'happiness_2020')"""
+
+KEY_COLUMNS_BY_YEAR = """WITH cols AS (
+  SELECT CAST(right(table_name, 4) AS INTEGER) AS year, column_name FROM information_schema.columns
+  WHERE table_name IN ('happiness_2019', 'happiness_2020')),
+years AS (SELECT DISTINCT year FROM cols),
+req AS (SELECT * FROM (VALUES ('country', 1, 'country'), ('country', 2, 'country_name'),
+                              ('score', 1, 'score'), ('score', 2, 'ladder_score')) v(requirement, pref, name)),
+found AS (SELECT y.year, r.requirement,
+            min_by(r.name, r.pref) FILTER (WHERE c.column_name IS NOT NULL) AS observed
+          FROM years y CROSS JOIN req r LEFT JOIN cols c ON c.year = y.year AND c.column_name = r.name
+          GROUP BY y.year, r.requirement)
+SELECT year, requirement, observed, observed IS NOT NULL AS passed FROM found"""
+
+STACKED_BY_YEAR = """SELECT CAST(2019 AS INTEGER) AS year, country, score, gdp_per_capita,
+  CAST(NULL AS VARCHAR) AS country_name, CAST(NULL AS VARCHAR) AS regional_indicator,
+  CAST(NULL AS DOUBLE) AS ladder_score, CAST(NULL AS DOUBLE) AS standard_error_of_ladder_score,
+  CAST(NULL AS DOUBLE) AS logged_gdp_per_capita, social_support, healthy_life_expectancy,
+  freedom_to_make_life_choices, generosity, perceptions_of_corruption
+FROM happiness_2019
+UNION ALL
+SELECT 2020, NULL, NULL, NULL, country_name, regional_indicator, ladder_score, standard_error_of_ladder_score,
+  logged_gdp_per_capita, social_support, healthy_life_expectancy, freedom_to_make_life_choices, generosity,
+  perceptions_of_corruption
+FROM happiness_2020"""
+
+BY_QUERY: dict[str, str] = {
+    "happiness_ingest": ROWS_PER_YEAR,
+    "schema_by_source": COLUMNS_BY_YEAR,
+    "gate_any_of_columns": KEY_COLUMNS_BY_YEAR,
+    "csv_scan_by_year": STACKED_BY_YEAR,
+    "happiness_harmonize": HARMONIZED,
+    "happiness_rank": RANKS,
+    "happiness_normalize": NORMALIZED_SCORES,
+    "happiness_iqr_outliers": IQR_OUTLIERS,
+    "happiness_dim_country": DIM_COUNTRY,
+    "happiness_dim_year": DIM_YEAR,
+    "happiness_star_load": STAR_FACT,
+    "happiness_score_change": SCORE_CHANGE,
+    "happiness_top_countries": TOP_COUNTRIES,
+}
