@@ -26,6 +26,13 @@ MISSING_CODE_TOKENS = ("", "nan", "None")
 # "1.5d", hexadecimal floats, "Infinity" and "NaN", which are not numbers here.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The only characters of a plain decimal number. Every non-decimal form the
+# cast accepts (suffixes, hexadecimal, Infinity, NaN) holds another letter, so
+# "no other character, and the cast succeeds" equals DECIMAL_PATTERN on the
+# trimmed text, at the cost of a character scan rather than a regular
+# expression. The cast itself trims surrounding white space.
+DECIMAL_CHARS = "0123456789+-.eE"
+
 _INF = float("inf")
 
 
@@ -52,15 +59,34 @@ def null_if_empty(col) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def is_decimal_text(col) -> Column:
+    """True when the text, trimmed, holds only the characters of a decimal number."""
+    return F.translate(as_column(col), DECIMAL_CHARS + WHITESPACE, "") == F.lit("")
+
+
+def number_between(col, lo: float, hi: float, closed: str = "neither") -> Column:
+    """The text is a number within lo..hi (``closed``: 'neither', 'left', 'right', 'both').
+
+    Never null. Finite bounds exclude infinities, so no finiteness test is
+    needed, and the text is scanned once rather than once per comparison.
+    """
+    c = as_column(col)
+    v = c.try_cast("double")
+    lower = v >= lo if closed in ("left", "both") else v > lo
+    upper = v <= hi if closed in ("right", "both") else v < hi
+    return F.coalesce(is_decimal_text(c) & lower & upper, F.lit(False))
+
+
 def parse_number(col) -> Column:
     """Read trimmed text as a finite double; anything else is null.
 
     NaN, infinities, overflowing exponents and suffixed or hexadecimal forms
     are not numbers.
     """
-    t = strip_ws(col)
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    c = as_column(col)
+    value = F.when(is_decimal_text(c), c.try_cast("double"))
+    # nullif evaluates its argument once; a CASE on the value would evaluate it twice.
+    return F.nullif(F.nullif(value, F.lit(_INF)), F.lit(-_INF))
 
 
 def parse_whole_number(col) -> Column:

@@ -7,7 +7,7 @@ impossible date such as 2024-02-30 becomes null instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import as_column
@@ -19,36 +19,62 @@ ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 US_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 
 
-def parse_timestamp(col) -> Column:
-    """Parse trimmed text in either accepted layout into TIMESTAMP_NTZ.
+def parse_trimmed_timestamp(t) -> Column:
+    """Parse already-trimmed text in either accepted layout into TIMESTAMP_NTZ.
 
     Anything else, out-of-range fields and impossible dates included, is null.
+    Both layouts have fixed widths, so once the pattern matches, fields are
+    cut out by position.
     """
-    t = strip_ws(col)
-    parts = F.regexp_extract_all(t, F.lit("([0-9]+)"), 1)
-
-    def part(i):
-        return F.get(parts, i).cast("int")
+    t = as_column(t)
 
-    def valid_clock(h, lo, hi):
-        return h.between(lo, hi) & part(4).between(0, 59) & part(5).between(0, 59)
+    def field(pos, length):
+        return F.substring(t, pos, length).try_cast("int")
 
+    second_ok = field(18, 2) < 60  # 60 would roll over into the next minute
     iso = F.when(
-        t.rlike(ISO_PATTERN) & valid_clock(part(3), 0, 23),
-        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5)),
+        t.rlike(ISO_PATTERN) & second_ok,
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)),
     )
-    hour24 = part(3) % 12 + F.when(F.substring(t, -2, 2) == "PM", 12).otherwise(0)
+    hour12 = field(12, 2)
+    hour24 = hour12 % 12 + F.when(F.substring(t, 21, 2) == "PM", 12).otherwise(0)
     us = F.when(
-        t.rlike(US_PATTERN) & valid_clock(part(3), 1, 12),
-        F.try_make_timestamp_ntz(part(2), part(0), part(1), hour24, part(4), part(5)),
+        t.rlike(US_PATTERN) & second_ok & hour12.between(1, 12),
+        F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour24, field(15, 2), field(18, 2)),
     )
     return F.coalesce(iso, us)
 
 
+def parse_timestamp(col) -> Column:
+    """Trim and parse text in either accepted layout into TIMESTAMP_NTZ (see above)."""
+    return parse_trimmed_timestamp(strip_ws(col))
+
+
+def with_parsed_timestamps(df: DataFrame, mapping: dict) -> DataFrame:
+    """Replace or add columns ``{out: source}`` with parsed timestamps.
+
+    The trimmed text is projected once as its own column and parsed from
+    there, so the trim is not repeated in every branch of the parse.
+    """
+    trimmed = {f"__trimmed_{out}": strip_ws(src) for out, src in mapping.items()}
+    df = df.withColumns(trimmed)
+    parsed = {out: parse_trimmed_timestamp(f"__trimmed_{out}") for out in mapping}
+    return df.withColumns(parsed).drop(*trimmed)
+
+
+def micros_between(start, end) -> Column:
+    """(end - start) in whole microseconds between zone-less timestamps.
+
+    Subtracting TIMESTAMP_NTZ values gives a day-time interval with no time
+    zone involved, so no daylight-saving shift can enter.
+    """
+    interval = as_column(end) - as_column(start)
+    return (interval.cast("decimal(24,6)") * F.lit(1_000_000)).cast("bigint")
+
+
 def minutes_between(start, end) -> Column:
     """(end - start) in fractional minutes, exact to the microsecond."""
-    micros = F.timestamp_diff("MICROSECOND", as_column(start), as_column(end))
-    return micros / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)
 
 
 def hour_of(ts) -> Column:
@@ -81,7 +107,7 @@ def ntz_to_instant(ts) -> Column:
     Event-time operators (watermarks) need TIMESTAMP; this mapping is exact
     and independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), as_column(ts)))
+    return F.timestamp_micros(micros_between(_epoch_ntz(), ts))
 
 
 def instant_to_ntz(ts) -> Column:

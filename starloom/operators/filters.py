@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import present
-from starloom.functions.text import MISSING_TOKENS, is_missing, parse_number
+from starloom.functions.text import MISSING_TOKENS, is_missing, number_between
 
 
 def not_missing(df: DataFrame, cols, tokens=MISSING_TOKENS) -> Column:
@@ -30,10 +30,7 @@ def in_range(df: DataFrame, col: str, lo: float, hi: float, closed: str = "neith
     """
     if col not in df.columns:
         return F.lit(True)
-    v = parse_number(F.col(col))
-    lower = v >= lo if closed in ("left", "both") else v > lo
-    upper = v <= hi if closed in ("right", "both") else v < hi
-    return F.coalesce(lower & upper, F.lit(False))
+    return number_between(F.col(col), lo, hi, closed)
 
 
 def in_box(

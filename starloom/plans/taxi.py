@@ -36,6 +36,7 @@ from starloom.functions import (
     round_half_even,
     weekday_monday0,
 )
+from starloom.functions.time import with_parsed_timestamps
 from starloom.operators import gates
 from starloom.operators.filters import in_range, not_missing, rename_present
 from starloom.operators.keys import dimension_first_seen, lookup, number_rows
@@ -158,8 +159,9 @@ def _raw_minutes(df: DataFrame) -> Column:
 def typed(cleaned: DataFrame) -> DataFrame:
     """Rename, parse times, coerce measures and payment codes; add the raw duration."""
     df = rename_present(cleaned, RENAMES)
-    casts = {c: parse_timestamp(c) for c in present(df.columns, ("pickup_datetime", "dropoff_datetime"))}
-    casts.update({c: F.coalesce(parse_number(c), F.lit(0.0)) for c in present(df.columns, MEASURES)})
+    times = present(df.columns, ("pickup_datetime", "dropoff_datetime"))
+    df = with_parsed_timestamps(df, {c: c for c in times})
+    casts = {c: F.coalesce(parse_number(c), F.lit(0.0)) for c in present(df.columns, MEASURES)}
     if "payment_type" in df.columns:
         casts["payment_type"] = normalize_code("payment_type")
     df = df.withColumns(casts)

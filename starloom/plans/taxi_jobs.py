@@ -29,7 +29,7 @@ from starloom.plans import taxi
 from starloom.session import new_run_dir
 from starloom.sources.csv import read_csv, write_csv
 from starloom.sources.jdbc import read_jdbc, write_jdbc
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_table, spread
 
 TABLE = "taxi_trips"
 LATENESS_MINUTES = 180
@@ -38,7 +38,8 @@ FIRST_N = 1000
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE)
+    """The landed trips, spread over the cluster's cores when the scan alone would not be."""
+    return spread(read_table(spark, tables_dir, TABLE), taxi.ORDER)
 
 
 def transformed_trips(spark: SparkSession, tables_dir: str, negative: str = "zero") -> DataFrame:

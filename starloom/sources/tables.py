@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+
+    A large input already splits into far more partitions than cores and is
+    returned unchanged; a small file with one row group would otherwise run
+    every downstream expression in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> int:
     """Write a table and return its row count, observed during the write itself."""
     from pyspark.sql import Observation
