@@ -32,6 +32,11 @@ def _count_check(name: str, df: DataFrame, expected: int) -> DataFrame:
     )
 
 
+def check_row(name: str, observed: int, expected: int, spark: SparkSession) -> DataFrame:
+    """A single check from an already known count: passed when observed >= expected."""
+    return spark.createDataFrame([(name, int(observed), int(expected), int(observed) >= int(expected))], CHECK_SCHEMA)
+
+
 def min_rows(tables: dict, n: int = 100) -> DataFrame:
     """One check per named table: at least ``n`` rows, exactly ``n`` passes."""
     checks = [_count_check(name, df, n) for name, df in tables.items()]

@@ -27,20 +27,32 @@ ROWS_PER_RANGE = 1 << 22
 # A dimension this small is broadcast to every task without further checks.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A member table up to this size is numbered by one window in a single task.
+SINGLE_TASK_MAX_ROWS = 100_000
 
-def add_ranges(df: DataFrame, order: Column, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+
+def key_stats(df: DataFrame, order: Column) -> tuple:
+    """(min, max, count) of an integer key: one aggregate over that column alone."""
+    s = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return s["lo"], s["hi"], s["n"]
+
+
+def add_ranges(
+    df: DataFrame, order: Column, rows_per_range: int = ROWS_PER_RANGE, stats: tuple | None = None
+) -> DataFrame:
     """Tag rows with a range number that grows with ``order`` (an integer key).
 
     Ranges have equal width over [min, max]; with a unique, roughly dense key
     such as a delivery sequence, each holds about ``rows_per_range`` rows.
-    Costs one aggregate over the key column alone.
+    ``stats`` = (min, max, count) when already known (for instance observed
+    while the input was written); otherwise one aggregate computes them.
     """
-    s = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not s["n"]:
+    lo, hi, n = stats if stats is not None else key_stats(df, order)
+    if not n:
         return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
-    ranges = max(1, math.ceil(s["n"] / rows_per_range))
-    width = max(1, math.ceil((int(s["hi"]) - int(s["lo"]) + 1) / ranges))
-    return df.withColumn(BUCKET, F.floor((order - F.lit(int(s["lo"]))) / F.lit(width)).cast("bigint"))
+    ranges = max(1, math.ceil(n / rows_per_range))
+    width = max(1, math.ceil((int(hi) - int(lo) + 1) / ranges))
+    return df.withColumn(BUCKET, F.floor((order - F.lit(int(lo))) / F.lit(width)).cast("bigint"))
 
 
 def _offsets(totals: DataFrame, value: str, how: str) -> DataFrame:
@@ -50,12 +62,14 @@ def _offsets(totals: DataFrame, value: str, how: str) -> DataFrame:
     return totals.select(BUCKET, agg.over(before).alias(OFFSET))
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_col: str, id_col: str, rows_per_range: int = ROWS_PER_RANGE, stats: tuple | None = None
+) -> DataFrame:
     """Add ``id_col`` = 1..N without gaps in ascending ``order_col`` (unique, integral).
 
     One shuffle by range; each range is sorted in its own task.
     """
-    ranged = add_ranges(df, F.col(order_col), rows_per_range)
+    ranged = add_ranges(df, F.col(order_col), rows_per_range, stats)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"))
     offsets = _offsets(totals, "n", "sum")
     within = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order_col))
@@ -69,14 +83,18 @@ def number_rows(df: DataFrame, order_col: str, id_col: str, rows_per_range: int
 def number_sorted(df: DataFrame, order_cols, id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N in ascending order of any sortable columns (unique).
 
-    Rows are range-partitioned by sampled bounds; the partitioned result is
-    checkpointed to the shared folder so that counting and numbering see the
-    same partitions even if a task is retried.
+    The input is checkpointed and counted first. A small table is numbered by
+    one window; a large one is range-partitioned by sampled bounds and that
+    partitioning is checkpointed too, so counting and numbering see the same
+    partitions even if a task is retried.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    stored = df.checkpoint(eager=True)
+    if stored.count() <= SINGLE_TASK_MAX_ROWS:
+        return stored.withColumn(id_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+    ranged = stored.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"))
     offsets = _offsets(totals, "n", "sum")
     within = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order_cols))
@@ -87,6 +105,20 @@ def number_sorted(df: DataFrame, order_cols, id_col: str, partitions: int | None
     )
 
 
+def number_members(members: DataFrame, order_col: str, id_col: str) -> DataFrame:
+    """Number a member table 1..n by ``order_col``, choosing the plan by its measured size.
+
+    The members are checkpointed to the shared folder (computing them once),
+    counted, and then numbered by a single window when small or by ranges
+    when large.
+    """
+    ensure_checkpoint_dir(members.sparkSession)
+    stored = members.checkpoint(eager=True)
+    if stored.count() <= SINGLE_TASK_MAX_ROWS:
+        return stored.withColumn(id_col, F.row_number().over(Window.orderBy(order_col)).cast("bigint"))
+    return number_rows(stored, order_col, id_col)
+
+
 def dimension_first_seen(df: DataFrame, keys, id_col: str, order_col: str) -> DataFrame:
     """Distinct members of ``keys`` numbered 1..n by first appearance in ``order_col``.
 
@@ -94,7 +126,7 @@ def dimension_first_seen(df: DataFrame, keys, id_col: str, order_col: str) -> Da
     map-side, so a member holding most rows costs no more than any other.
     """
     members = df.groupBy(*keys).agg(F.min(order_col).alias(FIRST_SEEN))
-    return number_rows(members, FIRST_SEEN, id_col).select(id_col, *keys)
+    return number_members(members, FIRST_SEEN, id_col).select(id_col, *keys)
 
 
 def dimension_sorted(df: DataFrame, keys, id_col: str) -> DataFrame:

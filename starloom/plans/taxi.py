@@ -37,6 +37,7 @@ from starloom.functions import (
     weekday_monday0,
 )
 from starloom.functions.time import with_parsed_timestamps
+from starloom.session import ensure_checkpoint_dir
 from starloom.operators import gates
 from starloom.operators.filters import in_range, not_missing, rename_present
 from starloom.operators.keys import dimension_first_seen, lookup, number_rows
@@ -283,7 +284,11 @@ def dim_payment(trips: DataFrame) -> DataFrame:
 
 
 def fact_trips(
-    trips: DataFrame, time_dim: DataFrame, payment_dim: DataFrame, payment_rows: int | None = None
+    trips: DataFrame,
+    time_dim: DataFrame,
+    payment_dim: DataFrame,
+    payment_rows: int | None = None,
+    order_stats: tuple | None = None,
 ) -> DataFrame:
     """One row per trip with dense ``trip_id`` in delivery order and dimension keys.
 
@@ -300,7 +305,7 @@ def fact_trips(
         "trip_duration_minutes",
         "passenger_count",
     )
-    numbered = with_time_parts(number_rows(base, ORDER, "trip_id"))
+    numbered = with_time_parts(number_rows(base, ORDER, "trip_id", stats=order_stats))
     keyed = lookup(numbered, time_dim, list(TIME_KEYS), size_bound=DIM_TIME_MAX_ROWS)
     keyed = lookup(keyed, payment_dim, ["payment_type"], size_bound=payment_rows)
     return keyed.select(
@@ -338,7 +343,9 @@ class Star:
 
 
 def star_in_memory(trips: DataFrame) -> Star:
-    """The star without writing it: dimensions are checkpointed (they are small)."""
+    """The star without writing tables: the trips and both dimensions are checkpointed."""
+    ensure_checkpoint_dir(trips.sparkSession)
+    trips = trips.checkpoint(eager=True)
     td = dim_time(trips).checkpoint(eager=True)
     pd_ = dim_payment(trips).checkpoint(eager=True)
     rows = pd_.count()
@@ -384,19 +391,32 @@ def clean_and_write(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame
 
 
 def transform_and_write(cleaned: DataFrame, out_path: str, negative: str = "zero") -> tuple[DataFrame, dict]:
-    """Fail on empty input; write the transformed trips, observing the report counters."""
+    """Write the transformed trips, observing the report counters on the same pass.
+
+    Fails when the cleaned input is empty; the count comes from the write's
+    own observation, so the gate costs no extra scan. The counters include
+    the smallest and largest ``row_id`` written, for numbering the trips.
+    """
     if negative not in NEGATIVE_STRATEGIES:
         raise ValueError(f"negative must be one of {NEGATIVE_STRATEGIES}, not {negative!r}")
-    gates.enforce(gates.non_empty(cleaned, "cleaned trips non-empty"))
     t = typed(cleaned)
     obs = Observation()
     t = t.observe(obs, *transform_counters(t))
     if negative == "drop":
         t = t.filter(F.coalesce(F.col(RAW_MINUTES) >= 0, F.lit(True)))
     out = t.withColumn("trip_duration_minutes", repaired_minutes(F.col(RAW_MINUTES), negative)).drop(RAW_MINUTES)
+    out_obs = Observation()
+    out = out.observe(
+        out_obs, F.min(ORDER).alias("lo"), F.max(ORDER).alias("hi"), F.count(F.lit(1)).alias("rows")
+    )
     out.write.mode("overwrite").parquet(out_path)
     counts = dict(obs.get)
+    written = out_obs.get
+    counts["order_stats"] = (written["lo"], written["hi"], written["rows"])
     log.info("transform (%s): %s", negative, counts)
+    gates.enforce(
+        gates.check_row("cleaned trips non-empty", counts["input_rows"], 1, cleaned.sparkSession)
+    )
     return cleaned.sparkSession.read.parquet(out_path), counts
 
 
@@ -409,13 +429,14 @@ def run_star(raw: DataFrame, out_dir: str, min_rows: int = MIN_ROWS) -> Star:
     """
     spark = raw.sparkSession
     gates.enforce(gates.min_rows({"taxi_trips rows": raw}, min_rows))
-    trips, _ = transform_and_write(clean(raw), f"{out_dir}/transformed_trips")
+    trips, counts = transform_and_write(clean(raw), f"{out_dir}/transformed_trips")
 
     time_rows = write_parquet(dim_time(trips), f"{out_dir}/dim_time")
     payment_rows = write_parquet(dim_payment(trips), f"{out_dir}/dim_payment")
     td = spark.read.parquet(f"{out_dir}/dim_time")
     pd_ = spark.read.parquet(f"{out_dir}/dim_payment")
-    fact_rows = write_parquet(fact_trips(trips, td, pd_, payment_rows), f"{out_dir}/fact_trips")
+    fact = fact_trips(trips, td, pd_, payment_rows, counts["order_stats"])
+    fact_rows = write_parquet(fact, f"{out_dir}/fact_trips")
     counts = {"dim_time": time_rows, "dim_payment": payment_rows, "fact_trips": fact_rows}
     log.info("star row counts: %s", counts)
     return Star(td, pd_, spark.read.parquet(f"{out_dir}/fact_trips"), payment_rows, counts)
