@@ -42,7 +42,7 @@ from starloom.operators import gates
 from starloom.operators.filters import in_range, not_missing, rename_present
 from starloom.operators.keys import dimension_first_seen, lookup, number_rows
 from starloom.operators.reports import funnel, funnel_summary
-from starloom.sources.tables import write_parquet
+from starloom.sources.tables import spread, write_parquet
 
 log = logging.getLogger("starloom")
 
@@ -420,7 +420,7 @@ def transform_and_write(cleaned: DataFrame, out_path: str, negative: str = "zero
     return cleaned.sparkSession.read.parquet(out_path), counts
 
 
-def run_star(raw: DataFrame, out_dir: str, min_rows: int = MIN_ROWS) -> Star:
+def run_star(raw: DataFrame, out_dir: str, min_rows: int = MIN_ROWS, spread_key: str | None = None) -> Star:
     """Gate, clean, transform and load; write dim_time, dim_payment, then fact_trips.
 
     Tables are written under ``out_dir`` and each later stage reads the
@@ -429,7 +429,8 @@ def run_star(raw: DataFrame, out_dir: str, min_rows: int = MIN_ROWS) -> Star:
     """
     spark = raw.sparkSession
     gates.enforce(gates.min_rows({"taxi_trips rows": raw}, min_rows))
-    trips, counts = transform_and_write(clean(raw), f"{out_dir}/transformed_trips")
+    source = spread(raw, spread_key) if spread_key else raw
+    trips, counts = transform_and_write(clean(source), f"{out_dir}/transformed_trips")
 
     time_rows = write_parquet(dim_time(trips), f"{out_dir}/dim_time")
     payment_rows = write_parquet(dim_payment(trips), f"{out_dir}/dim_payment")

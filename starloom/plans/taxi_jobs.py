@@ -37,9 +37,14 @@ HEAVY_HITTER_SHARE = 0.05
 FIRST_N = 1000
 
 
+def landed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed trips as scanned; counts over it are answered from file footers."""
+    return read_table(spark, tables_dir, TABLE)
+
+
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed trips, spread over the cluster's cores when the scan alone would not be."""
-    return spread(read_table(spark, tables_dir, TABLE), taxi.ORDER)
+    return spread(landed_trips(spark, tables_dir), taxi.ORDER)
 
 
 def transformed_trips(spark: SparkSession, tables_dir: str, negative: str = "zero") -> DataFrame:
@@ -53,7 +58,7 @@ def transformed_trips(spark: SparkSession, tables_dir: str, negative: str = "zer
 def taxi_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate the delivery on its row count, then land it unchanged."""
     out = out_dir or new_run_dir(spark, "taxi_ingest")
-    return taxi.ingest(raw_trips(spark, tables_dir), f"{out}/raw_trips")
+    return taxi.ingest(landed_trips(spark, tables_dir), f"{out}/raw_trips")
 
 
 def taxi_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def taxi_transform_drop_negative(spark: SparkSession, tables_dir: str, out_dir:
 
 def taxi_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> taxi.Star:
     out = out_dir or new_run_dir(spark, "taxi_star")
-    return taxi.run_star(raw_trips(spark, tables_dir), out)
+    return taxi.run_star(landed_trips(spark, tables_dir), out, spread_key=taxi.ORDER)
 
 
 def taxi_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -324,7 +329,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS) -> DataFrame:
     return gates.min_rows(
         {
-            "taxi_trips rows": raw_trips(spark, tables_dir),
+            "taxi_trips rows": landed_trips(spark, tables_dir),
             "happiness 2019 rows": read_table(spark, tables_dir, "happiness_2019"),
             "happiness 2020 rows": read_table(spark, tables_dir, "happiness_2020"),
         },
