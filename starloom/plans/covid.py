@@ -38,6 +38,12 @@ ROLLING = {"new_cases": "new_cases_7d_avg", "new_deaths": "new_deaths_7d_avg"}
 ROLLING_DAYS = 7
 STAMP = "revised_at"
 
+# Declared schema of a revision delivery: the daily columns plus the revision stamp.
+UPDATE_SCHEMA = (
+    "iso_code string, continent string, location string, date date, total_cases double, new_cases double, "
+    "total_deaths double, new_deaths double, population double, revised_at timestamp_ntz"
+)
+
 
 def check_columns(df: DataFrame) -> DataFrame:
     """Fail, naming every absent required column, before any row is read; return ``df``."""

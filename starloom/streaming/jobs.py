@@ -8,9 +8,12 @@ are processed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import taxi
+from starloom.plans import covid, taxi
+from starloom.plans.taxi_jobs import LANDED_TRIPS_SCHEMA
 from starloom.session import new_run_dir
 from starloom.sources.tables import read_table
 from starloom.streaming import covid as covid_stream
@@ -21,8 +24,7 @@ DRAIN = {"availableNow": True}
 
 
 def _trips_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
-    schema = read_table(spark, tables_dir, "taxi_trips").schema
-    return stream_table(spark, tables_dir, "taxi_trips", schema, files_per_batch)
+    return stream_table(spark, tables_dir, "taxi_trips", LANDED_TRIPS_SCHEMA, files_per_batch)
 
 
 def _drain(query) -> None:
@@ -40,33 +42,41 @@ def taxi_stream_star(spark, tables_dir, out_dir=None, files_per_batch=None) -> t
     return loader.result(spark)
 
 
-def taxi_stream_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def taxi_stream_star_load(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The streamed star's fact joined to its dimensions."""
-    return taxi_stream_star(spark, tables_dir, out_dir).joined()
+    return taxi_stream_star(spark, tables_dir, out_dir, files_per_batch).joined()
 
 
-def taxi_stream_clean_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def taxi_stream_clean_funnel(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     out = out_dir or new_run_dir(spark, "taxi_stream_clean_funnel")
     query = taxi_stream.start_clean_funnel(
-        _trips_stream(spark, tables_dir, None), f"{out}/counts", f"{out}/checkpoint", DRAIN
+        _trips_stream(spark, tables_dir, files_per_batch), f"{out}/counts", f"{out}/checkpoint", DRAIN
     )
     _drain(query)
     return taxi_stream.funnel_rows(spark.read.parquet(f"{out}/counts"))
 
 
-def taxi_stream_hourly_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def taxi_stream_hourly_trips(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     out = out_dir or new_run_dir(spark, "taxi_stream_hourly_trips")
     query = taxi_stream.start_hourly_trips(
-        _trips_stream(spark, tables_dir, None), f"{out}/hourly", f"{out}/checkpoint", DRAIN
+        _trips_stream(spark, tables_dir, files_per_batch), f"{out}/hourly", f"{out}/checkpoint", DRAIN
     )
     _drain(query)
     return taxi_stream.hourly_result(spark, f"{out}/hourly")
 
 
-def taxi_stream_late_drop_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def taxi_stream_late_drop_windows(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     out = out_dir or new_run_dir(spark, "taxi_stream_late_drop_windows")
     query = taxi_stream.start_late_drop_windows(
-        _trips_stream(spark, tables_dir, None), f"{out}/windows", f"{out}/checkpoint", trigger=DRAIN
+        _trips_stream(spark, tables_dir, files_per_batch), f"{out}/windows", f"{out}/checkpoint", trigger=DRAIN
     )
     _drain(query)
     return spark.read.schema(
@@ -74,17 +84,22 @@ def taxi_stream_late_drop_windows(spark: SparkSession, tables_dir: str, out_dir:
     ).parquet(f"{out}/windows")
 
 
-def covid_update_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def covid_update_stream_merge(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the revisions into the log, then compact it over the stored table."""
     out = out_dir or new_run_dir(spark, "covid_update_stream_merge")
-    updates = read_table(spark, tables_dir, "covid_update")
-    schema = updates.schema.simpleString()[len("struct<"):-1].replace(":", " ")
     query = covid_stream.start_revision_merge(
-        stream_table(spark, tables_dir, "covid_update", updates.schema), f"{out}/revisions", f"{out}/checkpoint", DRAIN
+        stream_table(spark, tables_dir, "covid_update", covid.UPDATE_SCHEMA, files_per_batch),
+        f"{out}/revisions",
+        f"{out}/checkpoint",
+        DRAIN,
     )
     _drain(query)
     stored = read_table(spark, tables_dir, "covid_daily")
-    return covid_stream.compact(stored, spark, f"{out}/revisions", schema, f"{out}/merged")
+    # Each run compacts into a folder of its own; readers take the newest.
+    merged = f"{out}/merged/{uuid.uuid4().hex}"
+    return covid_stream.compact(stored, spark, f"{out}/revisions", covid.UPDATE_SCHEMA, merged)
 
 
 __all__ = [
