@@ -178,3 +178,14 @@ def weekly_totals(days: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("days"),
         )
     )
+
+
+def reporting_gaps(days: DataFrame) -> DataFrame:
+    """Per country: first and last reporting day, days reported, and calendar days missing between."""
+    first, last = F.min("date"), F.max("date")
+    return days.groupBy("iso_code").agg(
+        first.alias("first_date"),
+        last.alias("last_date"),
+        F.count(F.lit(1)).cast("bigint").alias("days_reported"),
+        (F.datediff(last, first) + 1 - F.count(F.lit(1))).cast("bigint").alias("days_missing"),
+    )

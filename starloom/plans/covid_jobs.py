@@ -93,6 +93,11 @@ def covid_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return covid.weekly_totals(covid.country_days(daily(spark, tables_dir)))
 
 
+def covid_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely each country reported: calendar days missing between its first and last report."""
+    return covid.reporting_gaps(covid.country_days(daily(spark, tables_dir)))
+
+
 # Declared schema of a landed daily COVID export.
 LANDED_DAILY_SCHEMA = (
     "iso_code string, continent string, location string, date date, total_cases double, "

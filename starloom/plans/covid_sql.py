@@ -85,7 +85,13 @@ FROM days GROUP BY ALL"""
 
 LANDED_KEYS = """SELECT nullif(iso_code, '') AS iso_code, "date" FROM covid_daily"""
 
+REPORTING_GAPS = f"""WITH {COUNTRY_DAYS_CTE}
+SELECT iso_code, min("date") AS first_date, max("date") AS last_date, CAST(count(*) AS BIGINT) AS days_reported,
+  CAST(date_diff('day', min("date"), max("date")) + 1 - count(*) AS BIGINT) AS days_missing
+FROM days GROUP BY iso_code"""
+
 BY_QUERY: dict[str, str] = {
+    "covid_reporting_gaps": REPORTING_GAPS,
     "covid_ingest": COVID_PROFILE,
     "gate_required_columns": REQUIRED_COLUMNS_CHECK,
     "covid_per_million": PER_MILLION_RATES,

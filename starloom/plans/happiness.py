@@ -142,3 +142,17 @@ def score_change(ranks: DataFrame, first: int = 2019, second: int = 2020) -> Dat
 def top_countries(ranks: DataFrame, n: int = TOP_N) -> DataFrame:
     """Rank n and better: every country tied at the cutoff is kept."""
     return ranks.filter(F.col("rank") <= n)
+
+
+def region_summary(survey: DataFrame, region: str = "regional_indicator", score: str = "ladder_score") -> DataFrame:
+    """Per region of one survey year: countries with a score, and their mean, lowest and highest score."""
+    named = survey.withColumn("__country", strip_ws(next(c for c in ALIASES["country"] if c in survey.columns)))
+    per_country = named.filter(F.col(score).isNotNull() & (F.col("__country") != "")).groupBy(region, "__country").agg(
+        F.max(score).alias("__score")
+    )
+    return per_country.groupBy(region).agg(
+        F.count(F.lit(1)).cast("bigint").alias("countries"),
+        F.avg("__score").alias("mean_score"),
+        F.min("__score").alias("min_score"),
+        F.max("__score").alias("max_score"),
+    ).withColumnRenamed(region, "region")

@@ -114,3 +114,8 @@ def happiness_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def happiness_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = happiness.ranked(harmonized(spark, tables_dir)).select("country", "year", "score", "rank")
     return happiness.top_countries(ranks)
+
+
+def happiness_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score spread per region in the survey year that records regions (2020)."""
+    return happiness.region_summary(read_table(spark, tables_dir, "happiness_2020"))

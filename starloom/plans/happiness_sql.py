@@ -92,7 +92,15 @@ SELECT 2020, NULL, NULL, NULL, country_name, regional_indicator, ladder_score, s
   perceptions_of_corruption
 FROM happiness_2020"""
 
+REGION_SUMMARY = f"""WITH per_country AS (
+  SELECT regional_indicator, trim(country_name, {_WS}) AS country, max(ladder_score) AS score FROM happiness_2020
+  WHERE ladder_score IS NOT NULL AND trim(country_name, {_WS}) <> '' GROUP BY 1, 2)
+SELECT regional_indicator AS region, CAST(count(*) AS BIGINT) AS countries, avg(score) AS mean_score,
+  min(score) AS min_score, max(score) AS max_score
+FROM per_country GROUP BY regional_indicator"""
+
 BY_QUERY: dict[str, str] = {
+    "happiness_region_summary": REGION_SUMMARY,
     "happiness_ingest": ROWS_PER_YEAR,
     "schema_by_source": COLUMNS_BY_YEAR,
     "gate_any_of_columns": KEY_COLUMNS_BY_YEAR,

@@ -252,6 +252,33 @@ def coercion_null_counts(cleaned: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Per raw text column: rows, missing values, and present values that are not numbers.
+
+    ``not_number`` is counted for the measure columns only (null elsewhere).
+    One aggregate over the table, unpivoted into one row per column.
+    """
+    from starloom.functions import is_missing as missing
+
+    text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+    measures = set(MEASURES) | {"passenger_count"}
+    aggs, rows = [], []
+    for i, c in enumerate(text_cols):
+        aggs.append(F.count_if(missing(c)).alias(f"__m{i}"))
+        if c in measures:
+            aggs.append(F.count_if(~missing(c) & parse_number(c).isNull()).alias(f"__n{i}"))
+        rows.append(
+            F.struct(
+                F.lit(c).alias("column"),
+                F.col("__rows").cast("bigint").alias("rows"),
+                F.col(f"__m{i}").cast("bigint").alias("missing"),
+                (F.col(f"__n{i}") if c in measures else F.lit(None)).cast("bigint").alias("not_number"),
+            )
+        )
+    totals = raw.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def sample_preview(trips: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` trips by delivery order on the preview columns present."""
     cols = [ORDER, *present(trips.columns, PREVIEW_COLUMNS)]

@@ -283,6 +283,11 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi.cleaning_summary(raw_trips(spark, tables_dir))
 
 
+def taxi_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality profile of the landed trips: missing and non-numeric values per column."""
+    return taxi.column_profile(landed_trips(spark, tables_dir))
+
+
 def coercion_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi.coercion_null_counts(taxi.clean(raw_trips(spark, tables_dir)))
 

@@ -342,7 +342,30 @@ SELECT date_trunc('hour', pickup_datetime) AS window_start, CAST(count(*) AS BIG
   sum(fare_amount) AS total_fare
 FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
 
+_TEXT_COLUMNS = (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra",
+    "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge",
+)
+_NUMERIC_TEXT = set(_MEASURES) | {"passenger_count"}
+
+
+def _profile_row(c: str) -> str:
+    not_number = (
+        f"CAST(count(*) FILTER (WHERE NOT {_missing(c)} AND {_num(c)} IS NULL) AS BIGINT)"
+        if c in _NUMERIC_TEXT
+        else "CAST(NULL AS BIGINT)"
+    )
+    return (
+        f"SELECT '{c}' AS \"column\", CAST(count(*) AS BIGINT) AS \"rows\", "
+        f"CAST(count(*) FILTER (WHERE {_missing(c)}) AS BIGINT) AS missing, {not_number} AS not_number FROM taxi_trips"
+    )
+
+
+COLUMN_PROFILE = "\nUNION ALL\n".join(_profile_row(c) for c in _TEXT_COLUMNS)
+
 BY_QUERY: dict[str, str] = {
+    "taxi_column_profile": COLUMN_PROFILE,
     "taxi_ingest": RAW_TRIPS,
     "taxi_clean": CLEAN_TRIPS,
     "taxi_transform": TRANSFORMED_TRIPS,
