@@ -52,13 +52,77 @@ def min_max_scale(df: DataFrame, col: str, by, out: str, small_groups: bool = Fa
     return joined.withColumn(out, scaled).drop("__lo", "__hi")
 
 
-def quartile_fences(df: DataFrame, col: str, by, k: float = 1.5, small_groups: bool = False) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, by, probs: dict, partitions: int | None = None) -> DataFrame:
+    """Per group, exact quantiles interpolated linearly at 0-based position (n-1)p.
+
+    Spark's ``percentile`` merges each group's distinct values in one task.
+    Here no group is ever held by one task: the (group, value) histogram is
+    combined map-side, range-partitioned by (group, value) so a hot group
+    spreads over many partitions (checkpointed, so retries see the same
+    partitions), and per-partition running counts plus small per-partition
+    offsets give every value its exact rank span. Returns ``by``, ``n`` and
+    one column per name in ``probs``.
+    """
+    from starloom.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    by = list(by)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(col)
+    hist = df.filter(v.isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__c"))
+    ranged = (
+        hist.repartitionByRange(n_parts, *by, col).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    part_totals = ranged.groupBy("__part", *by).agg(F.sum("__c").alias("__t"))
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(
+        "__part",
+        *by,
+        F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__t").over(Window.partitionBy(*by)).alias("__n"),
+    )
+    below = Window.partitionBy("__part", *by).orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        ranged.withColumn("__below", F.coalesce(F.sum("__c").over(below), F.lit(0)))
+        .join(offsets, ["__part", *by])
+        .withColumn("__lo", F.col("__off") + F.col("__below"))
+    )
+    position = {name: (F.col("__n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    picks = []
+    for name, pos in position.items():
+        k0, k1 = F.floor(pos), F.ceil(pos)
+        for tag, k in (("lo", k0), ("hi", k1)):
+            hit = (F.col("__lo") <= k) & (k < F.col("__lo") + F.col("__c"))
+            picks.append(F.max(F.when(hit, v)).alias(f"__{name}_{tag}"))
+        picks.append(F.first(pos).alias(f"__{name}_pos"))
+    chosen = spans.groupBy(*by).agg(F.first("__n").alias("n"), *picks)
+    out = []
+    for name in probs:
+        lo_v, hi_v, pos = F.col(f"__{name}_lo"), F.col(f"__{name}_hi"), F.col(f"__{name}_pos")
+        lo_k, hi_k = F.floor(pos), F.ceil(pos)
+        out.append(
+            F.when(hi_k == lo_k, lo_v)
+            .otherwise((hi_k - pos) * lo_v + (pos - lo_k) * hi_v)
+            .alias(name)
+        )
+    return chosen.select(*by, F.col("n").cast("bigint"), *out)
+
+
+def quartile_fences(
+    df: DataFrame, col: str, by, k: float = 1.5, small_groups: bool = False, distributed: bool = False
+) -> DataFrame:
     """Add q1, q3 (linear interpolation at (n-1)p), the k*IQR fences and is_outlier.
 
-    Outliers are flagged strictly outside the fences and never dropped.
+    Outliers are flagged strictly outside the fences and never dropped. With
+    ``distributed`` the quartiles come from ``exact_quantiles``, for groups too
+    large for one task; otherwise from Spark's ``percentile``.
     """
-    stats = df.groupBy(*by).agg(F.percentile(F.col(col), [0.25, 0.75]).alias("__q"))
-    stats = stats.select(*by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
+    if distributed:
+        stats = exact_quantiles(df, col, by, {"q1": 0.25, "q3": 0.75}).drop("n")
+    else:
+        stats = df.groupBy(*by).agg(F.percentile(F.col(col), [0.25, 0.75]).alias("__q"))
+        stats = stats.select(*by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumns(
         {"lower_fence": F.col("q1") - F.lit(k) * iqr, "upper_fence": F.col("q3") + F.lit(k) * iqr}

@@ -364,7 +364,11 @@ def trip_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = taxi.star_in_memory(transformed_trips(spark, tables_dir))
     fact = star.fact_trips.select("trip_id", "payment_id", "fare_per_mile")
-    flagged = quartile_fences(fact, "fare_per_mile", ["payment_id"], small_groups=star.payment_rows <= 1_000_000)
+    # One payment code holds most trips and fare per mile is nearly unique: quartiles are
+    # selected from a range-partitioned histogram rather than merged in one task per code.
+    flagged = quartile_fences(
+        fact, "fare_per_mile", ["payment_id"], small_groups=star.payment_rows <= 1_000_000, distributed=True
+    )
     return flagged.select("trip_id", "payment_id", "fare_per_mile", "is_outlier")
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from starloom.operators import keys
@@ -79,3 +81,22 @@ def test_skewed_member_is_combined_before_the_shuffle(spark):
     members = df.groupBy("k").agg(F.min("row_id").alias("first"))
     plan = members._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_exact_quantiles_match_interpolated_percentile(spark):
+    import numpy as np
+
+    from starloom.operators.analytics import exact_quantiles
+
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(3000)]  # many ties, one big group
+    rows += [("small", float(x)) for x in (5, 1, 3)] + [("one", 7.0), ("nulls", None), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "top": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, "v", ["g"], probs, partitions=7).collect()}
+    for g in ("hot", "small", "one"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g].n == len(vals)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    assert "nulls" not in got
