@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def _attach(df: DataFrame, stats: DataFrame, by, small: bool) -> DataFrame:
     """Join per-group stats back; broadcast when the caller has proved them small."""
     if not by:
-        return df.crossJoin(F.broadcast(stats))  # one row of stats
+        raise ValueError("per-group statistics need at least one grouping column")
     stats = F.broadcast(stats) if small else stats
     cond = None
     renamed = stats.select(*[F.col(k).alias(f"__g_{k}") for k in by], *[c for c in stats.columns if c not in by])
@@ -52,7 +52,9 @@ def min_max_scale(df: DataFrame, col: str, by, out: str, small_groups: bool = Fa
     return joined.withColumn(out, scaled).drop("__lo", "__hi")
 
 
-def exact_quantiles(df: DataFrame, col: str, by, probs: dict, partitions: int | None = None) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, col: str, by, probs: dict, partitions: int | None = None, groups_bound: int | None = None
+) -> DataFrame:
     """Per group, exact quantiles interpolated linearly at 0-based position (n-1)p.
 
     Spark's ``percentile`` merges each group's distinct values in one task.
@@ -61,8 +63,11 @@ def exact_quantiles(df: DataFrame, col: str, by, probs: dict, partitions: int |
     spreads over many partitions (checkpointed, so retries see the same
     partitions), and per-partition running counts plus small per-partition
     offsets give every value its exact rank span. Returns ``by``, ``n`` and
-    one column per name in ``probs``.
+    one column per name in ``probs``. The offsets table has at most one row
+    per partition plus one per group; with a known ``groups_bound`` it is
+    broadcast.
     """
+    from starloom.operators.keys import BROADCAST_MAX_ROWS
     from starloom.session import ensure_checkpoint_dir
 
     spark = df.sparkSession
@@ -82,6 +87,8 @@ def exact_quantiles(df: DataFrame, col: str, by, probs: dict, partitions: int |
         F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"),
         F.sum("__t").over(Window.partitionBy(*by)).alias("__n"),
     )
+    if groups_bound is not None and n_parts + groups_bound <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
     below = Window.partitionBy("__part", *by).orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         ranged.withColumn("__below", F.coalesce(F.sum("__c").over(below), F.lit(0)))
@@ -110,7 +117,13 @@ def exact_quantiles(df: DataFrame, col: str, by, probs: dict, partitions: int |
 
 
 def quartile_fences(
-    df: DataFrame, col: str, by, k: float = 1.5, small_groups: bool = False, distributed: bool = False
+    df: DataFrame,
+    col: str,
+    by,
+    k: float = 1.5,
+    small_groups: bool = False,
+    distributed: bool = False,
+    groups_bound: int | None = None,
 ) -> DataFrame:
     """Add q1, q3 (linear interpolation at (n-1)p), the k*IQR fences and is_outlier.
 
@@ -119,7 +132,7 @@ def quartile_fences(
     large for one task; otherwise from Spark's ``percentile``.
     """
     if distributed:
-        stats = exact_quantiles(df, col, by, {"q1": 0.25, "q3": 0.75}).drop("n")
+        stats = exact_quantiles(df, col, by, {"q1": 0.25, "q3": 0.75}, groups_bound=groups_bound).drop("n")
     else:
         stats = df.groupBy(*by).agg(F.percentile(F.col(col), [0.25, 0.75]).alias("__q"))
         stats = stats.select(*by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
@@ -151,11 +164,9 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, count_col: str) ->
     the skew; the share threshold is applied against the total of all rows.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    total = counts.agg(F.sum(count_col).alias("__total"))
-    return (
-        counts.crossJoin(F.broadcast(total))  # one row
-        .filter(F.col(col).isNotNull() & (F.col(count_col) >= F.lit(min_share) * F.col("__total")))
-        .select(col, F.col(count_col).cast("bigint"))
+    total = counts.agg(F.sum(count_col)).scalar()  # a scalar subquery: one value, computed once
+    return counts.filter(F.col(col).isNotNull() & (F.col(count_col) >= F.lit(min_share) * total)).select(
+        col, F.col(count_col).cast("bigint")
     )
 
 

@@ -494,11 +494,11 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     per_zone = trips.groupBy("pickup_location_id").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare")
     )
-    total = per_zone.agg(F.sum("trips").alias("__all"))
-    return per_zone.crossJoin(F.broadcast(total)).select(  # one row
+    total = per_zone.agg(F.sum("trips")).scalar()  # a scalar subquery: one value, computed once
+    return per_zone.select(
         "pickup_location_id",
         F.col("trips").cast("bigint"),
-        (F.col("trips") * F.lit(100.0) / F.col("__all")).alias("share_pct"),
+        (F.col("trips") * F.lit(100.0) / total).alias("share_pct"),
         "avg_fare",
     )
 

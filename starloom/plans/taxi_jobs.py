@@ -173,31 +173,31 @@ def read_landed_trips_text(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def taxi_first_n(spark: SparkSession, tables_dir: str, n: int = FIRST_N) -> DataFrame:
-    return first_n(raw_trips(spark, tables_dir), taxi.ORDER, n)
+    return first_n(landed_trips(spark, tables_dir), taxi.ORDER, n)
 
 
 def drop_null_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_trips(spark, tables_dir)
+    raw = landed_trips(spark, tables_dir)
     return raw.filter(not_missing(raw, taxi.REQUIRED_FIELDS))
 
 
 def filter_fare_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_trips(spark, tables_dir)
+    raw = landed_trips(spark, tables_dir)
     return raw.filter(in_range(raw, "fare_amount", *taxi.FARE_RANGE))
 
 
 def filter_distance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_trips(spark, tables_dir)
+    raw = landed_trips(spark, tables_dir)
     return raw.filter(in_range(raw, "trip_distance", *taxi.DISTANCE_RANGE))
 
 
 def filter_bounding_box(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_trips(spark, tables_dir)
+    raw = landed_trips(spark, tables_dir)
     return raw.filter(in_box(raw))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rename_report(spark, raw_trips(spark, tables_dir).columns, taxi.RENAMES)
+    return rename_report(spark, landed_trips(spark, tables_dir).columns, taxi.RENAMES)
 
 
 def coerce_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_trips(spark, tables_dir).select(taxi.ORDER, normalize_code("payment_type").alias("payment_type"))
+    return landed_trips(spark, tables_dir).select(taxi.ORDER, normalize_code("payment_type").alias("payment_type"))
 
 
 def trip_duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_first(raw_trips(spark, tables_dir), taxi.ORDER)
+    return keep_first(landed_trips(spark, tables_dir), taxi.ORDER)
 
 
 def trip_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,7 +367,12 @@ def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One payment code holds most trips and fare per mile is nearly unique: quartiles are
     # selected from a range-partitioned histogram rather than merged in one task per code.
     flagged = quartile_fences(
-        fact, "fare_per_mile", ["payment_id"], small_groups=star.payment_rows <= 1_000_000, distributed=True
+        fact,
+        "fare_per_mile",
+        ["payment_id"],
+        small_groups=star.payment_rows <= 1_000_000,
+        distributed=True,
+        groups_bound=star.payment_rows,
     )
     return flagged.select("trip_id", "payment_id", "fare_per_mile", "is_outlier")
 
