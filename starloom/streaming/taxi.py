@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import instant_to_ntz, ntz_to_instant
-from starloom.operators.keys import FIRST_SEEN, number_rows
+from starloom.operators.keys import FIRST_SEEN, number_members
 from starloom.plans import taxi
+from starloom.sources.tables import spread
 from starloom.streaming.sinks import BATCH, read_batches, write_batch
 
 log = logging.getLogger("starloom")
@@ -41,7 +42,7 @@ def _new_members(batch_trips: DataFrame, known: DataFrame, keys, id_col: str, st
         c = seen[k].eqNullSafe(known[k])
         cond = c if cond is None else cond & c
     fresh = seen.join(known.select(*keys), cond, "left_anti")
-    numbered = number_rows(fresh, FIRST_SEEN, "__seq")
+    numbered = number_members(fresh, FIRST_SEEN, "__seq")
     return numbered.select((F.col("__seq") + F.lit(start)).cast("bigint").alias(id_col), *keys)
 
 
@@ -61,27 +62,28 @@ class StarLoader:
             F.coalesce(F.max("max_time_id"), F.lit(0)).alias("time"),
             F.coalesce(F.max("max_payment_id"), F.lit(0)).alias("payment"),
         ).first()
-        trips = taxi.transform(taxi.clean(batch)).persist()
+        trips = taxi.transform(taxi.clean(spread(batch, taxi.ORDER))).persist()
         try:
             times = taxi.with_time_parts(trips.select(taxi.ORDER, "pickup_datetime"))
             known_times = read_batches(spark, p["dim_time"], TIME_SCHEMA, before=batch_id)
             new_times = _new_members(times, known_times, list(taxi.TIME_KEYS), "time_id", prior["time"])
-            write_batch(new_times, p["dim_time"], batch_id)
+            added_times = write_batch(new_times, p["dim_time"], batch_id)
 
             known_pay = read_batches(spark, p["dim_payment"], PAYMENT_SCHEMA, before=batch_id)
-            new_pay = _new_members(trips.select(taxi.ORDER, "payment_type"), known_pay, ["payment_type"], "payment_id", prior["payment"])
-            write_batch(new_pay, p["dim_payment"], batch_id)
+            pays = trips.select(taxi.ORDER, "payment_type")
+            new_pay = _new_members(pays, known_pay, ["payment_type"], "payment_id", prior["payment"])
+            added_pay = write_batch(new_pay, p["dim_payment"], batch_id)
 
+            # Ids run 1..max without gaps, so the members so far number exactly the largest id.
             time_dim = read_batches(spark, p["dim_time"], TIME_SCHEMA, before=batch_id + 1).drop(BATCH)
             pay_dim = read_batches(spark, p["dim_payment"], PAYMENT_SCHEMA, before=batch_id + 1).drop(BATCH)
-            pay_rows = pay_dim.count()
+            pay_rows = prior["payment"] + added_pay
             fact = taxi.fact_trips(trips, time_dim, pay_dim, pay_rows).withColumn(
                 "trip_id", F.col("trip_id") + F.lit(prior["rows"])
             )
             written = write_batch(fact, p["fact_trips"], batch_id)
             summary = spark.createDataFrame(
-                [(written, time_dim.agg(F.max("time_id")).first()[0] or 0, pay_dim.agg(F.max("payment_id")).first()[0] or 0)],
-                PROGRESS_SCHEMA,
+                [(written, prior["time"] + added_times, pay_rows)], PROGRESS_SCHEMA
             )
             # Written last: a batch without progress is incomplete and is replayed.
             write_batch(summary, p["progress"], batch_id)
