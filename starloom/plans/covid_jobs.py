@@ -22,9 +22,10 @@ def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def covid_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the required columns from the schema, then profile the table."""
     df = covid.check_columns(daily(spark, tables_dir))
-    out = covid.profile(df)
-    log.info("covid profile: %s", out.first().asDict())
-    return out
+    profile = covid.profile(df)
+    row = profile.collect()  # one row: logged, then returned without a second scan
+    log.info("covid profile: %s", row[0].asDict())
+    return spark.createDataFrame(row, profile.schema)
 
 
 def gate_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
