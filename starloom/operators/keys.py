@@ -30,6 +30,10 @@ BROADCAST_MAX_ROWS = 1_000_000
 # A member table up to this size is numbered by one window in a single task.
 SINGLE_TASK_MAX_ROWS = 100_000
 
+# A numbering range may hold this many times its target before the key is
+# treated as unevenly spread.
+RANGE_SLACK = 4
+
 
 def key_stats(df: DataFrame, order: Column) -> tuple:
     """(min, max, count) of an integer key: one aggregate over that column alone."""
@@ -67,10 +71,17 @@ def number_rows(
 ) -> DataFrame:
     """Add ``id_col`` = 1..N without gaps in ascending ``order_col`` (unique, integral).
 
-    One shuffle by range; each range is sorted in its own task.
+    One shuffle by range; each range is sorted in its own task. Equal-width
+    ranges suit a roughly dense key; if the measured totals show a range over
+    ``RANGE_SLACK`` times its target (a key with large gaps), the rows are
+    numbered through sampled range partitions instead.
     """
     ranged = add_ranges(df, F.col(order_col), rows_per_range, stats)
-    totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    largest = totals.agg(F.max("n")).first()[0] or 0
+    if largest > RANGE_SLACK * rows_per_range:
+        return number_sorted(df, [order_col], id_col, force_ranges=True)
     offsets = _offsets(totals, "n", "sum")
     within = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order_col))
     return (
@@ -80,7 +91,9 @@ def number_rows(
     )
 
 
-def number_sorted(df: DataFrame, order_cols, id_col: str, partitions: int | None = None) -> DataFrame:
+def number_sorted(
+    df: DataFrame, order_cols, id_col: str, partitions: int | None = None, force_ranges: bool = False
+) -> DataFrame:
     """Add ``id_col`` = 1..N in ascending order of any sortable columns (unique).
 
     The input is checkpointed and counted first. A small table is numbered by
@@ -90,9 +103,12 @@ def number_sorted(df: DataFrame, order_cols, id_col: str, partitions: int | None
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    stored = df.checkpoint(eager=True)
-    if stored.count() <= SINGLE_TASK_MAX_ROWS:
-        return stored.withColumn(id_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
+    if force_ranges:
+        stored = df
+    else:
+        stored = df.checkpoint(eager=True)
+        if stored.count() <= SINGLE_TASK_MAX_ROWS:
+            return stored.withColumn(id_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = stored.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"))

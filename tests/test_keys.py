@@ -100,3 +100,10 @@ def test_exact_quantiles_match_interpolated_percentile(spark):
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
     assert "nulls" not in got
+
+
+def test_number_rows_handles_a_key_with_huge_gaps(spark):
+    ids = list(range(1, 101)) + list(range(10**12, 10**12 + 100))
+    df = spark.createDataFrame([(i,) for i in ids], "row_id bigint").repartition(3)
+    got = {r.row_id: r.n for r in keys.number_rows(df, "row_id", "n", rows_per_range=10).collect()}
+    assert got == {rid: pos + 1 for pos, rid in enumerate(ids)}
