@@ -109,8 +109,7 @@ def number_sorted(
         stored = df.checkpoint(eager=True)
         if stored.count() <= SINGLE_TASK_MAX_ROWS:
             return stored.withColumn(id_col, F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+    ranged = sampled_ranges(stored, order_cols, partitions)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"))
     offsets = _offsets(totals, "n", "sum")
     within = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order_cols))
@@ -169,12 +168,34 @@ def lookup(fact: DataFrame, dim: DataFrame, keys, size_bound: int | None = None)
     return fact.join(renamed, cond, "left").drop(*[f"__dim_{k}" for k in keys])
 
 
+def sampled_ranges(df: DataFrame, order_cols, partitions: int | None = None) -> DataFrame:
+    """Tag rows with a range number from sampled range partitioning of ``order_cols``.
+
+    The partitioned rows are checkpointed so every later read, retries
+    included, sees the same ranges.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order_cols).withColumn(BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def max_before(
     df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``."""
+    """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
+
+    Each range is scanned in its own task; the maxima of earlier ranges reach
+    it through a broadcast of per-range totals. Ranges are equal-width over
+    the key unless that leaves one over ``RANGE_SLACK`` times its target, in
+    which case sampled range partitions are used.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = add_ranges(df, F.col(order_col), rows_per_range)
-    totals = ranged.groupBy(BUCKET).agg(F.max(value_col).alias("m"))
+    totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"), F.max(value_col).alias("m")).checkpoint(eager=True)
+    if (totals.agg(F.max("n")).first()[0] or 0) > RANGE_SLACK * rows_per_range:
+        ranged = sampled_ranges(df, [order_col])
+        totals = ranged.groupBy(BUCKET).agg(F.max(value_col).alias("m"))
     offsets = _offsets(totals, "m", "max")
     within = F.max(value_col).over(
         Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

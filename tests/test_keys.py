@@ -107,3 +107,15 @@ def test_number_rows_handles_a_key_with_huge_gaps(spark):
     df = spark.createDataFrame([(i,) for i in ids], "row_id bigint").repartition(3)
     got = {r.row_id: r.n for r in keys.number_rows(df, "row_id", "n", rows_per_range=10).collect()}
     assert got == {rid: pos + 1 for pos, rid in enumerate(ids)}
+
+
+def test_max_before_handles_a_key_with_huge_gaps(spark):
+    rng = random.Random(2)
+    ids = list(range(1, 151)) + list(range(10**12, 10**12 + 150))
+    rows = [(i, rng.randint(0, 50)) for i in ids]
+    df = spark.createDataFrame(rows, "row_id bigint, v int")
+    got = {r.row_id: r.m for r in keys.max_before(df, "row_id", "v", "m", rows_per_range=10).collect()}
+    seen = None
+    for rid, v in rows:
+        assert got[rid] == seen
+        seen = v if seen is None else max(seen, v)
