@@ -36,10 +36,28 @@ def rolling_mean(df: DataFrame, cols: dict, by, date_col: str, days: int = 7) ->
     return df.withColumns({out: F.avg(src).over(w) for src, out in cols.items()})
 
 
-def rank_desc(df: DataFrame, col: str, by, out: str = "rank") -> DataFrame:
-    """1 + the number of rows in the group with a strictly higher value; ties share."""
-    w = Window.partitionBy(*by).orderBy(F.col(col).desc())
-    return df.withColumn(out, F.rank().over(w).cast("int"))
+def rank_desc(df: DataFrame, col: str, by, out: str = "rank", distributed: bool = False) -> DataFrame:
+    """1 + the number of rows in the group with a strictly higher value; ties share.
+
+    By default a window ranks each group in one task, which suits groups of
+    bounded size. With ``distributed`` the ranks come from ``value_spans``
+    (rows above a value = group size - rows below - rows equal), joined back
+    on (group, value), so no group is sorted in one task. Rows with a null
+    value get a null rank there.
+    """
+    if not distributed:
+        w = Window.partitionBy(*by).orderBy(F.col(col).desc())
+        return df.withColumn(out, F.rank().over(w).cast("int"))
+    spans = value_spans(df, col, by).select(
+        *by, col, (F.col("__n") - F.col("__lo") - F.col("__c") + 1).cast("int").alias(out)
+    )
+    keys = [*by, col]
+    renamed = spans.select(*[F.col(k).alias(f"__r_{k}") for k in keys], out)
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])
 
 
 def min_max_scale(df: DataFrame, col: str, by, out: str, small_groups: bool = False) -> DataFrame:
@@ -52,20 +70,19 @@ def min_max_scale(df: DataFrame, col: str, by, out: str, small_groups: bool = Fa
     return joined.withColumn(out, scaled).drop("__lo", "__hi")
 
 
-def exact_quantiles(
-    df: DataFrame, col: str, by, probs: dict, partitions: int | None = None, groups_bound: int | None = None
+def value_spans(
+    df: DataFrame, col: str, by, partitions: int | None = None, groups_bound: int | None = None
 ) -> DataFrame:
-    """Per group, exact quantiles interpolated linearly at 0-based position (n-1)p.
-
-    Spark's ``percentile`` merges each group's distinct values in one task.
-    Here no group is ever held by one task: the (group, value) histogram is
-    combined map-side, range-partitioned by (group, value) so a hot group
-    spreads over many partitions (checkpointed, so retries see the same
-    partitions), and per-partition running counts plus small per-partition
-    offsets give every value its exact rank span. Returns ``by``, ``n`` and
-    one column per name in ``probs``. The offsets table has at most one row
-    per partition plus one per group; with a known ``groups_bound`` it is
-    broadcast.
+    """Per group and distinct non-null value: its count, rows below it and the group size.
+
+    Returns ``by``, ``col``, ``__c`` (rows with that value), ``__lo`` (rows of
+    the group with a smaller value) and ``__n`` (rows of the group). No group
+    is ever held by one task: the (group, value) histogram is combined
+    map-side, range-partitioned by (group, value) so a hot group spreads over
+    many partitions (checkpointed, so retries see the same partitions), and
+    per-partition running counts plus per-partition offsets give every value
+    its exact place. The offsets table has at most one row per partition plus
+    one per group; with a known ``groups_bound`` it is broadcast.
     """
     from starloom.operators.keys import BROADCAST_MAX_ROWS
     from starloom.session import ensure_checkpoint_dir
@@ -74,8 +91,7 @@ def exact_quantiles(
     ensure_checkpoint_dir(spark)
     by = list(by)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(col)
-    hist = df.filter(v.isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__c"))
+    hist = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__c"))
     ranged = (
         hist.repartitionByRange(n_parts, *by, col).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
     )
@@ -90,16 +106,30 @@ def exact_quantiles(
     if groups_bound is not None and n_parts + groups_bound <= BROADCAST_MAX_ROWS:
         offsets = F.broadcast(offsets)
     below = Window.partitionBy("__part", *by).orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
+    return (
         ranged.withColumn("__below", F.coalesce(F.sum("__c").over(below), F.lit(0)))
         .join(offsets, ["__part", *by])
-        .withColumn("__lo", F.col("__off") + F.col("__below"))
+        .select(*by, col, "__c", (F.col("__off") + F.col("__below")).alias("__lo"), "__n")
     )
+
+
+def exact_quantiles(
+    df: DataFrame, col: str, by, probs: dict, partitions: int | None = None, groups_bound: int | None = None
+) -> DataFrame:
+    """Per group, exact quantiles interpolated linearly at 0-based position (n-1)p.
+
+    Spark's ``percentile`` merges each group's distinct values in one task;
+    here the values at the needed ranks are picked from ``value_spans``, so a
+    group holding most rows is spread over many tasks. Returns ``by``, ``n``
+    and one column per name in ``probs``.
+    """
+    by = list(by)
+    v = F.col(col)
+    spans = value_spans(df, col, by, partitions, groups_bound)
     position = {name: (F.col("__n") - 1) * F.lit(float(p)) for name, p in probs.items()}
     picks = []
     for name, pos in position.items():
-        k0, k1 = F.floor(pos), F.ceil(pos)
-        for tag, k in (("lo", k0), ("hi", k1)):
+        for tag, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("__lo") <= k) & (k < F.col("__lo") + F.col("__c"))
             picks.append(F.max(F.when(hit, v)).alias(f"__{name}_{tag}"))
         picks.append(F.first(pos).alias(f"__{name}_pos"))
@@ -108,11 +138,7 @@ def exact_quantiles(
     for name in probs:
         lo_v, hi_v, pos = F.col(f"__{name}_lo"), F.col(f"__{name}_hi"), F.col(f"__{name}_pos")
         lo_k, hi_k = F.floor(pos), F.ceil(pos)
-        out.append(
-            F.when(hi_k == lo_k, lo_v)
-            .otherwise((hi_k - pos) * lo_v + (pos - lo_k) * hi_v)
-            .alias(name)
-        )
+        out.append(F.when(hi_k == lo_k, lo_v).otherwise((hi_k - pos) * lo_v + (pos - lo_k) * hi_v).alias(name))
     return chosen.select(*by, F.col("n").cast("bigint"), *out)
 
 

@@ -119,3 +119,14 @@ def test_max_before_handles_a_key_with_huge_gaps(spark):
     for rid, v in rows:
         assert got[rid] == seen
         seen = v if seen is None else max(seen, v)
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from starloom.operators.analytics import rank_desc
+
+    rng = random.Random(9)
+    rows = [(y, f"c{i}", float(rng.randint(0, 40))) for y in (2019, 2020) for i in range(300)]
+    df = spark.createDataFrame(rows, "year int, country string, score double")
+    by_window = {(r.year, r.country): r["rank"] for r in rank_desc(df, "score", ["year"]).collect()}
+    spread = {(r.year, r.country): r["rank"] for r in rank_desc(df, "score", ["year"], distributed=True).collect()}
+    assert by_window == spread
