@@ -348,6 +348,39 @@ def fact_trips(
     )
 
 
+def star_rows(trips: DataFrame) -> DataFrame:
+    """The star's rows without surrogate keys: each trip with its dimension attributes and measures.
+
+    For analytics that group by attributes only: every fact row matches exactly
+    one member of each dimension, so grouping these rows gives the same result
+    as grouping the fact joined to its dimensions, in one pass and without the
+    shuffles that numbering needs.
+    """
+    parts = with_time_parts(trips)
+    return parts.select(
+        "fare_amount",
+        "trip_distance",
+        "trip_duration_minutes",
+        rate_per_hour("trip_distance", "trip_duration_minutes").alias("speed_mph"),
+        per_unit("fare_amount", "trip_distance").alias("fare_per_mile"),
+        parse_whole_number("passenger_count").alias("passenger_count"),
+        "hour",
+        "day_of_week",
+        "is_weekend",
+        "payment_type",
+    )
+
+
+def star_row_counts(trips: DataFrame) -> dict:
+    """Row counts the star would have, as lazy one-row aggregates over the trips."""
+    parts = with_time_parts(trips.select("pickup_datetime"))
+    return {
+        "dim_time": parts.select(*TIME_KEYS).distinct(),
+        "dim_payment": trips.select("payment_type").distinct(),
+        "fact_trips": trips.select(ORDER),
+    }
+
+
 def join_star(fact: DataFrame, time_dim: DataFrame, payment_dim: DataFrame, payment_rows: int | None = None):
     """The fact with its dimension attributes; every fact row matches one member of each."""
     t = time_dim if DIM_TIME_MAX_ROWS > 1_000_000 else F.broadcast(time_dim)

@@ -319,16 +319,10 @@ def gate_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per star table and per ingested happiness year."""
-    star = taxi.star_in_memory(transformed_trips(spark, tables_dir))
-    return row_counts(
-        {
-            "dim_time": star.dim_time,
-            "dim_payment": star.dim_payment,
-            "fact_trips": star.fact_trips.select("trip_id"),
-            "happiness_2019": read_table(spark, tables_dir, "happiness_2019"),
-            "happiness_2020": read_table(spark, tables_dir, "happiness_2020"),
-        }
-    )
+    counts = taxi.star_row_counts(transformed_trips(spark, tables_dir))
+    counts["happiness_2019"] = read_table(spark, tables_dir, "happiness_2019")
+    counts["happiness_2020"] = read_table(spark, tables_dir, "happiness_2020")
+    return row_counts(counts)
 
 
 def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS) -> DataFrame:
@@ -346,11 +340,12 @@ def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS)
 
 
 def trips_by_hour_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return taxi.hour_payment_summary(taxi.star_in_memory(transformed_trips(spark, tables_dir)).joined())
+    """Trips and mean fare per mile per pickup hour and payment code, over the star's rows."""
+    return taxi.hour_payment_summary(taxi.star_rows(transformed_trips(spark, tables_dir)))
 
 
 def trip_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return taxi.weekday_profile(taxi.star_in_memory(transformed_trips(spark, tables_dir)).joined())
+    return taxi.weekday_profile(taxi.star_rows(transformed_trips(spark, tables_dir)))
 
 
 def pickup_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,8 +373,7 @@ def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_fare_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = taxi.star_in_memory(transformed_trips(spark, tables_dir))
-    joined = star.joined().select("payment_type", "fare_per_mile")
+    joined = taxi.star_rows(transformed_trips(spark, tables_dir)).select("payment_type", "fare_per_mile")
     return approx_quantiles(joined, "fare_per_mile", ["payment_type"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
 
