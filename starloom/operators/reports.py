@@ -54,7 +54,7 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
     return df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias(count_col)).orderBy(F.desc(count_col), col)
 
 
-def describe(df: DataFrame, col: str, prefix: str, suffix: str = "") -> DataFrame:
+def describe(df: DataFrame, col: str, prefix: str) -> DataFrame:
     """min, max, mean and exact median (interpolated between the middle two).
 
     The exact median keeps a count per distinct value; use ``describe_approx``
@@ -62,10 +62,10 @@ def describe(df: DataFrame, col: str, prefix: str, suffix: str = "") -> DataFram
     """
     c = F.col(col)
     return df.agg(
-        F.min(c).cast("double").alias(f"min_{prefix}{suffix}"),
-        F.max(c).cast("double").alias(f"max_{prefix}{suffix}"),
-        F.avg(c).alias(f"mean_{prefix}{suffix}"),
-        F.percentile(c, 0.5).alias(f"median_{prefix}{suffix}"),
+        F.min(c).cast("double").alias(f"min_{prefix}"),
+        F.max(c).cast("double").alias(f"max_{prefix}"),
+        F.avg(c).alias(f"mean_{prefix}"),
+        F.percentile(c, 0.5).alias(f"median_{prefix}"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions import strip_ws
 from starloom.operators import gates
 from starloom.operators.analytics import min_max_scale, quartile_fences, rank_desc
-from starloom.operators.keys import lookup, number_rows, number_sorted
+from starloom.operators.keys import dimension_sorted, lookup, number_rows
 
 log = logging.getLogger("starloom")
 
@@ -88,9 +88,8 @@ def outliers(harmonized: DataFrame) -> DataFrame:
 
 
 def dim_country(harmonized: DataFrame) -> DataFrame:
-    return number_sorted(scored(harmonized).select("country").distinct(), ["country"], "country_id").select(
-        "country_id", "country"
-    )
+    """One member per country with a score, numbered in binary text order."""
+    return dimension_sorted(scored(harmonized), ["country"], "country_id")
 
 
 def dim_year(harmonized: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ from starloom.functions.time import with_parsed_timestamps
 from starloom.session import ensure_checkpoint_dir
 from starloom.operators import gates
 from starloom.operators.filters import in_range, not_missing, rename_present
+from starloom.operators.analytics import share_pct
 from starloom.operators.keys import dimension_first_seen, lookup, number_rows
 from starloom.operators.reports import funnel, funnel_summary
 from starloom.sources.tables import spread, write_parquet
@@ -531,7 +532,7 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     return per_zone.select(
         "pickup_location_id",
         F.col("trips").cast("bigint"),
-        (F.col("trips") * F.lit(100.0) / total).alias("share_pct"),
+        share_pct(F.col("trips"), total).alias("share_pct"),
         "avg_fare",
     )
 
