@@ -16,6 +16,7 @@ log = logging.getLogger("starloom")
 
 
 def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily COVID-19 table."""
     return read_table(spark, tables_dir, "covid_daily")
 
 
@@ -29,36 +30,43 @@ def covid_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check each required COVID-19 column by exact name, from the schema alone."""
     df = daily(spark, tables_dir)
     return gates.required_columns(spark, df, covid.REQUIRED_COLUMNS)
 
 
 def covid_distinct_countries_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The COVID-19 profile with a sketch-based count of distinct countries."""
     return covid.profile_approx(daily(spark, tables_dir))
 
 
 def covid_per_million(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and cumulative cases and deaths per million inhabitants per country-day."""
     days = covid.with_rates(covid.country_days(daily(spark, tables_dir)))
     return days.select(*covid.KEYS, *covid.PER_MILLION.values())
 
 
 def covid_fatality_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case fatality rate per country-day, as a percentage of cumulative cases."""
     days = covid.with_rates(covid.country_days(daily(spark, tables_dir)))
     return days.select(*covid.KEYS, "case_fatality_rate")
 
 
 def covid_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day means of new cases and deaths per country-day."""
     days = covid.with_rolling(covid.country_days(daily(spark, tables_dir)))
     return days.select(*covid.KEYS, *covid.ROLLING.values())
 
 
 def covid_dim_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the country dimension, numbered in code order."""
     out = out_dir or new_run_dir(spark, "covid_dim_country")
     write_parquet(covid.dim_country(daily(spark, tables_dir)), f"{out}/dim_country")
     return spark.read.parquet(f"{out}/dim_country")
 
 
 def covid_dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the date dimension with calendar parts, numbered in date order."""
     out = out_dir or new_run_dir(spark, "covid_dim_date")
     write_parquet(covid.dim_date(daily(spark, tables_dir)), f"{out}/dim_date")
     return spark.read.parquet(f"{out}/dim_date")
@@ -78,19 +86,23 @@ def covid_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def covid_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table with the newest revision of each country-day merged in."""
     return covid.merge_revisions(daily(spark, tables_dir), read_table(spark, tables_dir, "covid_update"))
 
 
 def covid_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: days, summed counts, last totals and the peak seven-day mean."""
     rolled = covid.with_rolling(covid.country_days(daily(spark, tables_dir)))
     return covid.country_summary(rolled)
 
 
 def covid_continent_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases and deaths per continent and day, with countries reporting."""
     return covid.continent_daily(covid.country_days(daily(spark, tables_dir)))
 
 
 def covid_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases and deaths per country and Monday-based week."""
     return covid.weekly_totals(covid.country_days(daily(spark, tables_dir)))
 
 

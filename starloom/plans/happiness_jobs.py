@@ -37,24 +37,29 @@ BY_YEAR_COLUMNS = (
 
 
 def frames(spark: SparkSession, tables_dir: str) -> dict:
+    """Each survey year's table, read with its own columns."""
     return {y: read_table(spark, tables_dir, f"happiness_{y}") for y in YEARS}
 
 
 def harmonized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both years under (country, year, score), after checking their key columns."""
     fs = frames(spark, tables_dir)
     happiness.check_key_columns(spark, fs)
     return happiness.harmonize(fs)
 
 
 def happiness_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per survey year; fails naming every year under the minimum."""
     return happiness.ingest_counts(frames(spark, tables_dir))
 
 
 def schema_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's column names in file order."""
     return gates.schemas(spark, frames(spark, tables_dir))
 
 
 def gate_any_of_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accepted country and score column each year has."""
     return gates.any_of_columns(spark, frames(spark, tables_dir), happiness.ALIASES)
 
 
@@ -65,30 +70,36 @@ def csv_scan_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def happiness_harmonize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both years stacked under country, year and score, one row per country-year."""
     return harmonized(spark, tables_dir)
 
 
 def happiness_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-year rank of each country's score, highest first, ties shared."""
     return happiness.ranked(harmonized(spark, tables_dir)).select("country", "year", "score", "rank")
 
 
 def happiness_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores scaled to 0..1 within each year."""
     return happiness.normalized(harmonized(spark, tables_dir)).select("country", "year", "score_norm")
 
 
 def happiness_iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores flagged outside the per-year interquartile fences, none dropped."""
     return happiness.outliers(harmonized(spark, tables_dir)).select(
         "country", "year", "score", "q1", "q3", "lower_fence", "upper_fence", "is_outlier"
     )
 
 
 def happiness_dim_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the country dimension, numbered in text order."""
     out = out_dir or new_run_dir(spark, "happiness_dim_country")
     write_parquet(happiness.dim_country(harmonized(spark, tables_dir)), f"{out}/dim_country")
     return spark.read.parquet(f"{out}/dim_country")
 
 
 def happiness_dim_year(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the year dimension, numbered in year order."""
     out = out_dir or new_run_dir(spark, "happiness_dim_year")
     write_parquet(happiness.dim_year(harmonized(spark, tables_dir)), f"{out}/dim_year")
     return spark.read.parquet(f"{out}/dim_year")
@@ -108,10 +119,12 @@ def happiness_star_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def happiness_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and rank changes from 2019 to 2020 for countries ranked in both."""
     return happiness.score_change(happiness.ranked(harmonized(spark, tables_dir)))
 
 
 def happiness_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten happiest countries of each year, ties at the cutoff kept."""
     ranks = happiness.ranked(harmonized(spark, tables_dir)).select("country", "year", "score", "rank")
     return happiness.top_countries(ranks)
 

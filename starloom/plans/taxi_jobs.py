@@ -69,6 +69,7 @@ def taxi_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def taxi_transform(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned trips typed and enriched, negative durations set to 0; fails on empty input."""
     out = out_dir or new_run_dir(spark, "taxi_transform")
     cleaned = taxi.clean(raw_trips(spark, tables_dir))
     trips, _ = taxi.transform_and_write(cleaned, f"{out}/transformed_trips", "zero")
@@ -76,6 +77,7 @@ def taxi_transform(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def taxi_transform_drop_negative(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As ``taxi_transform``, but trips whose dropoff precedes pickup are removed."""
     out = out_dir or new_run_dir(spark, "taxi_transform_drop_negative")
     cleaned = taxi.clean(raw_trips(spark, tables_dir))
     trips, _ = taxi.transform_and_write(cleaned, f"{out}/transformed_trips", "drop")
@@ -83,6 +85,7 @@ def taxi_transform_drop_negative(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def taxi_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> taxi.Star:
+    """Run the staged star load and return its tables (written under ``out_dir``)."""
     out = out_dir or new_run_dir(spark, "taxi_star")
     return taxi.run_star(landed_trips(spark, tables_dir), out, spread_key=taxi.ORDER)
 
@@ -93,18 +96,21 @@ def taxi_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def taxi_dim_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the time dimension: pickup hour, weekday and weekend flag seen."""
     out = out_dir or new_run_dir(spark, "taxi_dim_time")
     taxi.write_parquet(taxi.dim_time(transformed_trips(spark, tables_dir)), f"{out}/dim_time")
     return spark.read.parquet(f"{out}/dim_time")
 
 
 def taxi_dim_payment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the payment dimension: normalised codes seen, null included."""
     out = out_dir or new_run_dir(spark, "taxi_dim_payment")
     taxi.write_parquet(taxi.dim_payment(transformed_trips(spark, tables_dir)), f"{out}/dim_payment")
     return spark.read.parquet(f"{out}/dim_payment")
 
 
 def taxi_fact_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the star and return the trip fact with dense ids and dimension keys."""
     return taxi_star(spark, tables_dir, out_dir).fact_trips
 
 
@@ -173,34 +179,41 @@ def read_landed_trips_text(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def taxi_first_n(spark: SparkSession, tables_dir: str, n: int = FIRST_N) -> DataFrame:
+    """The first ``n`` landed trips in delivery order."""
     return first_n(landed_trips(spark, tables_dir), taxi.ORDER, n)
 
 
 def drop_null_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trips with pickup time, fare and distance all present."""
     raw = landed_trips(spark, tables_dir)
     return raw.filter(not_missing(raw, taxi.REQUIRED_FIELDS))
 
 
 def filter_fare_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trips whose fare is a number strictly between 0 and 500."""
     raw = landed_trips(spark, tables_dir)
     return raw.filter(in_range(raw, "fare_amount", *taxi.FARE_RANGE))
 
 
 def filter_distance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trips whose distance is a number strictly between 0 and 100 miles."""
     raw = landed_trips(spark, tables_dir)
     return raw.filter(in_range(raw, "trip_distance", *taxi.DISTANCE_RANGE))
 
 
 def filter_bounding_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trips whose pickup and dropoff both lie inside the city's box."""
     raw = landed_trips(spark, tables_dir)
     return raw.filter(in_box(raw))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the six model renames apply to the landed columns, by exact name."""
     return rename_report(spark, landed_trips(spark, tables_dir).columns, taxi.RENAMES)
 
 
 def coerce_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff text parsed into zone-less timestamps, bad values null."""
     raw = raw_trips(spark, tables_dir)
     return raw.select(
         taxi.ORDER,
@@ -210,21 +223,25 @@ def coerce_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine money and distance columns as numbers, bad or missing values 0.0."""
     raw = raw_trips(spark, tables_dir)
     return raw.select(taxi.ORDER, *[F.coalesce(parse_number(c), F.lit(0.0)).alias(c) for c in taxi.MEASURES])
 
 
 def normalize_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment codes trimmed, missing tokens nulled, text before the first dot kept."""
     return landed_trips(spark, tables_dir).select(taxi.ORDER, normalize_code("payment_type").alias("payment_type"))
 
 
 def trip_duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired trip duration per landed trip: filled, negatives zeroed, capped, rounded."""
     raw = raw_trips(spark, tables_dir)
     minutes = minutes_between(parse_timestamp("tpep_pickup_datetime"), parse_timestamp("tpep_dropoff_datetime"))
     return raw.select(taxi.ORDER, taxi.repaired_minutes(minutes, "zero").alias("trip_duration_minutes"))
 
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup hour, Monday-based weekday and weekend flag per landed trip."""
     ts = parse_timestamp("tpep_pickup_datetime")
     return raw_trips(spark, tables_dir).select(
         taxi.ORDER,
@@ -235,22 +252,26 @@ def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def speed_mph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles per hour of each transformed trip; infinite over zero minutes, null for 0/0."""
     return transformed_trips(spark, tables_dir).select(
         taxi.ORDER, rate_per_hour("trip_distance", "trip_duration_minutes").alias("speed_mph")
     )
 
 
 def fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile of each transformed trip, the fare itself when distance is not positive."""
     return transformed_trips(spark, tables_dir).select(
         taxi.ORDER, per_unit("fare_amount", "trip_distance").alias("fare_per_mile")
     )
 
 
 def trip_dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per group of identical trip records, the first delivered."""
     return keep_first(landed_trips(spark, tables_dir), taxi.ORDER)
 
 
 def trip_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids 1..N without gaps in delivery order, over the transformed trips."""
     trips = transformed_trips(spark, tables_dir).select(taxi.ORDER)
     return number_rows(trips, taxi.ORDER, "trip_id")
 
@@ -269,6 +290,7 @@ def late_arrivals(trips: DataFrame, lateness_minutes: int = LATENESS_MINUTES) ->
 
 
 def taxi_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transformed trips picked up over three hours before a trip delivered earlier."""
     return late_arrivals(transformed_trips(spark, tables_dir))
 
 
@@ -276,10 +298,12 @@ def taxi_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before, after and removed at each cleaning rule, first failing rule only."""
     return taxi.cleaning_funnel(raw_trips(spark, tables_dir))
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Initial, kept and removed rows of the cleaning, and the percent removed."""
     return taxi.cleaning_summary(raw_trips(spark, tables_dir))
 
 
@@ -289,31 +313,38 @@ def taxi_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coercion_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls that parsing creates in the cleaned trips' time and payment columns."""
     return taxi.coercion_null_counts(taxi.clean(raw_trips(spark, tables_dir)))
 
 
 def payment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transformed trips per normalised payment code, null included."""
     return value_counts(transformed_trips(spark, tables_dir), "payment_type", "trips")
 
 
 def duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum, mean and exact median trip duration."""
     return describe(transformed_trips(spark, tables_dir), "trip_duration_minutes", "minutes")
 
 
 def duration_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``duration_stats`` with the median from a fixed-size sketch."""
     return describe_approx(transformed_trips(spark, tables_dir), "trip_duration_minutes", "minutes")
 
 
 def transform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transform report for both negative-duration strategies, one row each."""
     cleaned = taxi.clean(raw_trips(spark, tables_dir))
     return taxi.transform_report(cleaned, "zero").unionByName(taxi.transform_report(cleaned, "drop"))
 
 
 def sample_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three transformed trips on the preview columns."""
     return taxi.sample_preview(transformed_trips(spark, tables_dir))
 
 
 def gate_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check that cleaning left at least one trip."""
     return gates.non_empty(taxi.clean(raw_trips(spark, tables_dir)), "cleaned trips non-empty")
 
 
@@ -326,6 +357,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS) -> DataFrame:
+    """Check that the trips and each happiness year hold at least ``n`` rows."""
     return gates.min_rows(
         {
             "taxi_trips rows": landed_trips(spark, tables_dir),
@@ -345,18 +377,22 @@ def trips_by_hour_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean duration and fare, and total miles per weekday."""
     return taxi.weekday_profile(taxi.star_rows(transformed_trips(spark, tables_dir)))
 
 
 def pickup_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, share of all trips and mean fare per pickup zone."""
     return taxi.zone_demand(transformed_trips(spark, tables_dir))
 
 
 def trip_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean distance, duration and fare per pickup and dropoff zone pair."""
     return taxi.route_summary(transformed_trips(spark, tables_dir))
 
 
 def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip flagged when its fare per mile lies outside its payment code's quartile fences."""
     star = taxi.star_in_memory(transformed_trips(spark, tables_dir))
     fact = star.fact_trips.select("trip_id", "payment_id", "fare_per_mile")
     # One payment code holds most trips and fare per mile is nearly unique: quartiles are
@@ -373,10 +409,12 @@ def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_fare_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based quartiles of fare per mile per payment code."""
     joined = taxi.star_rows(transformed_trips(spark, tables_dir)).select("payment_type", "fare_per_mile")
     return approx_quantiles(joined, "fare_per_mile", ["payment_type"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
 
 def pickup_zone_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup zones carrying at least five percent of trips, with their counts."""
     trips = transformed_trips(spark, tables_dir).select("pickup_location_id")
     return heavy_hitters(trips, "pickup_location_id", HEAVY_HITTER_SHARE, "trips_approx")

@@ -34,6 +34,7 @@ def _drain(query) -> None:
 
 
 def taxi_stream_star(spark, tables_dir, out_dir=None, files_per_batch=None) -> taxi.Star:
+    """Drain the trip stream into the star and return its tables; resumable by ``out_dir``."""
     out = out_dir or new_run_dir(spark, "taxi_stream_star")
     loader, query = taxi_stream.start_star_load(
         _trips_stream(spark, tables_dir, files_per_batch), f"{out}/tables", f"{out}/checkpoint", DRAIN
@@ -52,6 +53,7 @@ def taxi_stream_star_load(
 def taxi_stream_clean_funnel(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Running cleaning counts over the trip stream, as one row per step."""
     out = out_dir or new_run_dir(spark, "taxi_stream_clean_funnel")
     query = taxi_stream.start_clean_funnel(
         _trips_stream(spark, tables_dir, files_per_batch), f"{out}/counts", f"{out}/checkpoint", DRAIN
@@ -63,6 +65,7 @@ def taxi_stream_clean_funnel(
 def taxi_stream_hourly_trips(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Trips and fare per pickup hour over the trip stream, late trips included."""
     out = out_dir or new_run_dir(spark, "taxi_stream_hourly_trips")
     query = taxi_stream.start_hourly_trips(
         _trips_stream(spark, tables_dir, files_per_batch), f"{out}/hourly", f"{out}/checkpoint", DRAIN
@@ -74,6 +77,7 @@ def taxi_stream_hourly_trips(
 def taxi_stream_late_drop_windows(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Hourly trips closed at a three-hour watermark; later arrivals are dropped."""
     out = out_dir or new_run_dir(spark, "taxi_stream_late_drop_windows")
     query = taxi_stream.start_late_drop_windows(
         _trips_stream(spark, tables_dir, files_per_batch), f"{out}/windows", f"{out}/checkpoint", trigger=DRAIN
