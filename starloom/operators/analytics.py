@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 
 
 def _attach(df: DataFrame, stats: DataFrame, by, small: bool) -> DataFrame:
-    """Join per-group stats back; broadcast when the caller has proved them small."""
+    """Join per-group stats back, null matching null; broadcast when the caller has proved them small."""
+    from starloom.operators.keys import BROADCAST_MAX_ROWS, lookup
+
     if not by:
         raise ValueError("per-group statistics need at least one grouping column")
-    stats = F.broadcast(stats) if small else stats
-    cond = None
-    renamed = stats.select(*[F.col(k).alias(f"__g_{k}") for k in by], *[c for c in stats.columns if c not in by])
-    for k in by:
-        c = df[k].eqNullSafe(renamed[f"__g_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"__g_{k}" for k in by])
+    return lookup(df, stats, list(by), size_bound=BROADCAST_MAX_ROWS if small else None)
 
 
 def rolling_mean(df: DataFrame, cols: dict, by, date_col: str, days: int = 7) -> DataFrame:
@@ -48,16 +44,12 @@ def rank_desc(df: DataFrame, col: str, by, out: str = "rank", distributed: bool
     if not distributed:
         w = Window.partitionBy(*by).orderBy(F.col(col).desc())
         return df.withColumn(out, F.rank().over(w).cast("int"))
+    from starloom.operators.keys import lookup
+
     spans = value_spans(df, col, by).select(
         *by, col, (F.col("__n") - F.col("__lo") - F.col("__c") + 1).cast("int").alias(out)
     )
-    keys = [*by, col]
-    renamed = spans.select(*[F.col(k).alias(f"__r_{k}") for k in keys], out)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])
+    return lookup(df, spans, [*by, col])
 
 
 def min_max_scale(df: DataFrame, col: str, by, out: str, small_groups: bool = False) -> DataFrame:

@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and shuffle
-# partition counts from measured sizes and splits skewed join partitions.
+# Settings the jobs are tuned for: adaptive execution re-plans joins and shuffle
+# partition counts from measured sizes and splits skewed join partitions;
+# scans read 256 MB splits and shuffles aim at 128 MB partitions, which keeps
+# task counts manageable on very large inputs while each task fits in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
