@@ -1,5 +1,7 @@
 """Surrogate keys and order-dependent scans against brute force, with several ranges forced."""
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -79,8 +81,10 @@ def test_skewed_member_is_combined_before_the_shuffle(spark):
         F.col("id").alias("row_id"), F.when(F.col("id") % 10 < 8, F.lit("1")).otherwise(F.col("id").cast("string")).alias("k")
     )
     members = df.groupBy("k").agg(F.min("row_id").alias("first"))
-    plan = members._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        members.explain("formatted")
+    assert "partial_min" in out.getvalue()
 
 
 def test_exact_quantiles_match_interpolated_percentile(spark):
