@@ -74,7 +74,8 @@ def number_between(col, lo: float, hi: float, closed: str = "neither") -> Column
     v = c.try_cast("double")
     lower = v >= lo if closed in ("left", "both") else v > lo
     upper = v <= hi if closed in ("right", "both") else v < hi
-    return F.coalesce(is_decimal_text(c) & lower & upper, F.lit(False))
+    # The explicit null check also reaches the parquet scan as a pushed filter.
+    return c.isNotNull() & is_decimal_text(c) & F.coalesce(lower & upper, F.lit(False))
 
 
 def parse_number(col) -> Column:

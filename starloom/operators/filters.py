@@ -39,13 +39,16 @@ def in_box(
     lat=(40.4, 41.0),
     lon=(-74.3, -73.5),
 ) -> Column:
-    """Predicate: every (lat, lon) point is non-null and inside the box, bounds included."""
+    """Predicate: every (lat, lon) point is non-null and inside the box, bounds included.
+
+    Written as null checks and plain comparisons, so it is never null and the
+    parquet reader can skip row groups whose statistics fall outside the box.
+    """
     cond = F.lit(True)
     for la, lo in points:
         if la in df.columns and lo in df.columns:
-            cond = cond & F.coalesce(
-                F.col(la).between(lat[0], lat[1]) & F.col(lo).between(lon[0], lon[1]), F.lit(False)
-            )
+            for c, (low, high) in ((la, lat), (lo, lon)):
+                cond = cond & F.col(c).isNotNull() & (F.col(c) >= low) & (F.col(c) <= high)
     return cond
 
 

@@ -21,6 +21,8 @@ def test_filters_and_projection_reach_the_scan(spark, data_root):
     pruned = plan_of(taxi_jobs.normalize_payment_type(spark, tables))
     assert "ReadSchema: struct<row_id:bigint,payment_type:string>" in pruned
     assert "WholeStageCodegen" in pruned or "[codegen id" in pruned
+    box = plan_of(taxi_jobs.filter_bounding_box(spark, tables))
+    assert "GreaterThanOrEqual(pickup_latitude,40.4)" in box and "LessThanOrEqual(dropoff_longitude,-73.5)" in box
 
 
 def test_fact_lookups_are_broadcast_and_python_free(spark, data_root):
