@@ -59,7 +59,7 @@ def taxi_stream_clean_funnel(
         _trips_stream(spark, tables_dir, files_per_batch), f"{out}/counts", f"{out}/checkpoint", DRAIN
     )
     _drain(query)
-    return taxi_stream.funnel_rows(spark.read.parquet(f"{out}/counts"))
+    return taxi_stream.funnel_result(spark, f"{out}/counts")
 
 
 def taxi_stream_hourly_trips(

@@ -144,10 +144,14 @@ def funnel_rows(counts: DataFrame) -> DataFrame:
 
 
 def start_clean_funnel(raw_stream: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    """Keep the running counts in a one-row table, replaced after every micro-batch."""
+    """Keep the running counts: each micro-batch writes the totals so far under its batch id.
+
+    Readers take the newest batch (``funnel_result``), so they never see a
+    table half replaced.
+    """
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(out_path)
+        write_batch(counts, out_path, batch_id)
 
     writer = (
         funnel_counts(raw_stream).writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
@@ -155,6 +159,14 @@ def start_clean_funnel(raw_stream: DataFrame, out_path: str, checkpoint: str, tr
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def funnel_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The funnel rows from the newest stored running counts."""
+    counts = read_batches(spark, out_path)
+    names = [f"c{i}" for i in range(len(taxi.CLEANING_STEPS) + 1)]
+    newest = counts.agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in names])).alias("__n"))
+    return funnel_rows(newest.select(*[F.col(f"__n.{c}").alias(c) for c in names]))
+
+
 def hourly(trips_stream: DataFrame) -> DataFrame:
     trips = taxi.transform(taxi.clean(trips_stream)).filter(F.col("pickup_datetime").isNotNull())
     return trips.groupBy(F.window("pickup_datetime", "1 hour").alias("w")).agg(
