@@ -32,6 +32,10 @@ log = logging.getLogger("starloom")
 TIME_SCHEMA = "time_id bigint, hour int, day_of_week int, is_weekend boolean"
 PAYMENT_SCHEMA = "payment_id bigint, payment_type string"
 PROGRESS_SCHEMA = "fact_rows bigint, max_time_id bigint, max_payment_id bigint"
+FACT_SCHEMA = (
+    "trip_id bigint, time_id bigint, payment_id bigint, fare_amount double, trip_distance double, "
+    "trip_duration_minutes double, speed_mph double, fare_per_mile double, passenger_count bigint"
+)
 
 
 def _new_members(batch_trips: DataFrame, known: DataFrame, keys, id_col: str, start: int) -> DataFrame:
@@ -82,9 +86,7 @@ class StarLoader:
                 "trip_id", F.col("trip_id") + F.lit(prior["rows"])
             )
             written = write_batch(fact, p["fact_trips"], batch_id)
-            summary = spark.createDataFrame(
-                [(written, prior["time"] + added_times, pay_rows)], PROGRESS_SCHEMA
-            )
+            summary = spark.createDataFrame([(written, prior["time"] + added_times, pay_rows)], PROGRESS_SCHEMA)
             # Written last: a batch without progress is incomplete and is replayed.
             write_batch(summary, p["progress"], batch_id)
             log.info("star batch %s: %s fact rows", batch_id, written)
@@ -98,16 +100,8 @@ class StarLoader:
             df = read_batches(spark, self.paths[name], schema)
             return df.join(committed, BATCH, "left_semi").drop(BATCH)
 
-        fact_cols = ", ".join(
-            f"{c} {t}"
-            for c, t in (
-                ("trip_id", "bigint"), ("time_id", "bigint"), ("payment_id", "bigint"), ("fare_amount", "double"),
-                ("trip_distance", "double"), ("trip_duration_minutes", "double"), ("speed_mph", "double"),
-                ("fare_per_mile", "double"), ("passenger_count", "bigint"),
-            )
-        )
         pay = table("dim_payment", PAYMENT_SCHEMA)
-        return taxi.Star(table("dim_time", TIME_SCHEMA), pay, table("fact_trips", fact_cols), pay.count())
+        return taxi.Star(table("dim_time", TIME_SCHEMA), pay, table("fact_trips", FACT_SCHEMA), pay.count())
 
 
 def start_star_load(trips_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None):
