@@ -537,6 +537,25 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+def payment_mix_by_zone(trips: DataFrame) -> DataFrame:
+    """Per pickup zone and payment code: trips and their share of the zone's trips.
+
+    Both aggregates combine map-side, so a zone holding a large share of all
+    trips costs no more than any other; the zone totals join back on the zone
+    (null a zone of its own).
+    """
+    from starloom.operators.keys import lookup
+
+    per_pair = trips.groupBy("pickup_location_id", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
+    per_zone = per_pair.groupBy("pickup_location_id").agg(F.sum("trips").alias("__zone_trips"))
+    return lookup(per_pair, per_zone, ["pickup_location_id"]).select(
+        "pickup_location_id",
+        "payment_type",
+        F.col("trips").cast("bigint"),
+        share_pct(F.col("trips"), F.col("__zone_trips")).alias("share_pct"),
+    )
+
+
 def route_summary(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_location_id", "dropoff_location_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),

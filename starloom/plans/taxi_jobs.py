@@ -386,6 +386,11 @@ def pickup_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi.zone_demand(transformed_trips(spark, tables_dir))
 
 
+def trip_payment_mix_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each payment code among the transformed trips of each pickup zone."""
+    return taxi.payment_mix_by_zone(transformed_trips(spark, tables_dir))
+
+
 def trip_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean distance, duration and fare per pickup and dropoff zone pair."""
     return taxi.route_summary(transformed_trips(spark, tables_dir))

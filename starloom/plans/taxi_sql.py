@@ -337,6 +337,12 @@ SELECT pickup_location_id, CAST(count(*) AS BIGINT) AS trips_approx FROM trips
 WHERE pickup_location_id IS NOT NULL GROUP BY pickup_location_id
 HAVING count(*) >= 0.05 * (SELECT count(*) FROM trips)"""
 
+PAYMENT_MIX_BY_ZONE = f"""WITH {TRANSFORMED_TRIPS_CTE},
+pairs AS (SELECT pickup_location_id, payment_type, count(*) AS trips FROM trips GROUP BY ALL)
+SELECT pickup_location_id, payment_type, CAST(trips AS BIGINT) AS trips,
+  trips * 100.0 / sum(trips) OVER (PARTITION BY pickup_location_id) AS share_pct
+FROM pairs"""
+
 HOURLY_TRIPS = f"""WITH {TRANSFORMED_TRIPS_CTE}
 SELECT date_trunc('hour', pickup_datetime) AS window_start, CAST(count(*) AS BIGINT) AS trips,
   sum(fare_amount) AS total_fare
@@ -406,6 +412,7 @@ BY_QUERY: dict[str, str] = {
     "trip_weekday_profile": WEEKDAY_PROFILE,
     "pickup_zone_demand": PICKUP_ZONE_DEMAND,
     "trip_route_summary": ROUTE_SUMMARY,
+    "trip_payment_mix_by_zone": PAYMENT_MIX_BY_ZONE,
     "trip_fare_outliers": FARE_OUTLIERS,
     "pickup_zone_heavy_hitters": PICKUP_ZONE_HEAVY_HITTERS,
     "csv_scan_typed": TRIPS_CSV_TYPED,
