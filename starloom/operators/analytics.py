@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 def _attach(df: DataFrame, stats: DataFrame, by, small: bool) -> DataFrame:
     """Join per-group stats back, null matching null; broadcast when the caller has proved them small."""
-    from starloom.operators.keys import BROADCAST_MAX_ROWS, lookup
+    from starloom.operators.keys import lookup
 
     if not by:
         raise ValueError("per-group statistics need at least one grouping column")
-    return lookup(df, stats, list(by), size_bound=BROADCAST_MAX_ROWS if small else None)
+    if small:
+        stats = F.broadcast(stats)
+    return lookup(df, stats, list(by))
 
 
 def rolling_mean(df: DataFrame, cols: dict, by, date_col: str, days: int = 7) -> DataFrame:

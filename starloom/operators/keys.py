@@ -26,6 +26,15 @@ ROWS_PER_RANGE = 1 << 22
 
 # A dimension this small is broadcast to every task without further checks.
 BROADCAST_MAX_ROWS = 1_000_000
+# ... provided its estimated size (rows x estimated row width) stays under this.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Width in bytes assumed per column type when estimating a broadcast's size;
+# text and anything not listed count as 64 bytes.
+COLUMN_WIDTH_BYTES = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "float": 4, "date": 4,
+    "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+}
+TEXT_WIDTH_BYTES = 64
 
 # A member table up to this size is numbered by one window in a single task.
 SINGLE_TASK_MAX_ROWS = 100_000
@@ -149,17 +158,29 @@ def dimension_sorted(df: DataFrame, keys, id_col: str) -> DataFrame:
     return number_sorted(df.select(*keys).distinct(), list(keys), id_col).select(id_col, *keys)
 
 
+def broadcastable(dim: DataFrame, rows: int | None) -> bool:
+    """True when a table of ``rows`` rows (a proven bound) is small enough to broadcast.
+
+    The size estimate counts each column at its ``COLUMN_WIDTH_BYTES`` width
+    (text at ``TEXT_WIDTH_BYTES``).
+    """
+    if rows is None or rows > BROADCAST_MAX_ROWS:
+        return False
+    width = sum(COLUMN_WIDTH_BYTES.get(f.dataType.typeName(), TEXT_WIDTH_BYTES) for f in dim.schema.fields)
+    return rows * max(width, 1) <= BROADCAST_MAX_BYTES
+
+
 def lookup(fact: DataFrame, dim: DataFrame, keys, size_bound: int | None = None) -> DataFrame:
     """Left join ``dim`` onto ``fact`` on ``keys``, null matching null.
 
-    With a proven ``size_bound`` under ``BROADCAST_MAX_ROWS`` the dimension
-    is broadcast; otherwise the planner (and adaptive execution, from
-    measured sizes) chooses, falling back to a shuffled join.
+    With a proven ``size_bound`` (rows) that ``broadcastable`` accepts, the
+    dimension is broadcast; otherwise the planner (and adaptive execution,
+    from measured sizes) chooses, falling back to a shuffled join.
     """
     renamed = dim.select(
         *[F.col(k).alias(f"__dim_{k}") for k in keys], *[F.col(c) for c in dim.columns if c not in keys]
     )
-    if size_bound is not None and size_bound <= BROADCAST_MAX_ROWS:
+    if broadcastable(dim, size_bound):
         renamed = F.broadcast(renamed)
     cond = None
     for k in keys:

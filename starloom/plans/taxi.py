@@ -41,7 +41,7 @@ from starloom.session import ensure_checkpoint_dir
 from starloom.operators import gates
 from starloom.operators.filters import in_range, not_missing, rename_present
 from starloom.operators.analytics import share_pct
-from starloom.operators.keys import dimension_first_seen, lookup, number_rows
+from starloom.operators.keys import broadcastable, dimension_first_seen, lookup, number_rows
 from starloom.operators.reports import funnel, funnel_summary
 from starloom.sources.tables import spread, write_parquet
 
@@ -384,8 +384,8 @@ def star_row_counts(trips: DataFrame) -> dict:
 
 def join_star(fact: DataFrame, time_dim: DataFrame, payment_dim: DataFrame, payment_rows: int | None = None):
     """The fact with its dimension attributes; every fact row matches one member of each."""
-    t = time_dim if DIM_TIME_MAX_ROWS > 1_000_000 else F.broadcast(time_dim)
-    p = payment_dim if payment_rows is None or payment_rows > 1_000_000 else F.broadcast(payment_dim)
+    t = F.broadcast(time_dim) if broadcastable(time_dim, DIM_TIME_MAX_ROWS) else time_dim
+    p = F.broadcast(payment_dim) if broadcastable(payment_dim, payment_rows) else payment_dim
     return fact.join(t, "time_id").join(p, "payment_id").select(
         *FACT_COLUMNS, "hour", "day_of_week", "is_weekend", "payment_type"
     )

@@ -406,7 +406,7 @@ def trip_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
         fact,
         "fare_per_mile",
         ["payment_id"],
-        small_groups=star.payment_rows <= 1_000_000,
+        small_groups=star.payment_rows <= 100_000,
         distributed=True,
         groups_bound=star.payment_rows,
     )
