@@ -15,6 +15,18 @@ from starloom.functions.columns import as_column
 # carriage return, form feed and vertical tab (Java's \s class).
 WHITESPACE = " \t\n\r\f\x0b"
 
+# Every character Unicode treats as white space, for trimming names: the ASCII
+# ones above, the information separators U+001C-U+001F, next line U+0085,
+# no-break space U+00A0, ogham space U+1680, the spaces U+2000-U+200A, line
+# and paragraph separators U+2028-U+2029, narrow no-break space U+202F,
+# medium mathematical space U+205F and ideographic space U+3000.
+UNICODE_WHITESPACE = (
+    WHITESPACE
+    + "\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Spellings that mean "no value" in landed CSV exports, compared after trimming.
 MISSING_TOKENS = ("", "None", "NaN", "nan", "NULL", "null", "NA", "N/A")
 
@@ -36,9 +48,9 @@ DECIMAL_CHARS = "0123456789+-.eE"
 _INF = float("inf")
 
 
-def strip_ws(col) -> Column:
-    """Remove white space (spaces, tabs, line breaks) from both ends."""
-    return F.btrim(as_column(col), F.lit(WHITESPACE))
+def strip_ws(col, chars: str = WHITESPACE) -> Column:
+    """Remove white space (by default spaces, tabs, line breaks) from both ends."""
+    return F.btrim(as_column(col), F.lit(chars))
 
 
 def is_missing(col, tokens=MISSING_TOKENS) -> Column:

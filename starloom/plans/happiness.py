@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import strip_ws
+from starloom.functions.text import UNICODE_WHITESPACE
 from starloom.operators import gates
 from starloom.operators.analytics import min_max_scale, quartile_fences, rank_desc
 from starloom.operators.keys import dimension_sorted, lookup, number_rows
@@ -64,7 +65,9 @@ def harmonize(frames: dict) -> DataFrame:
         name = next(c for c in ALIASES["country"] if c in df.columns)
         score = next(c for c in ALIASES["score"] if c in df.columns)
         part = df.select(
-            strip_ws(name).alias("country"), F.lit(year).cast("int").alias("year"), F.col(score).cast("double").alias("score")
+            strip_ws(name, UNICODE_WHITESPACE).alias("country"),
+            F.lit(year).cast("int").alias("year"),
+            F.col(score).cast("double").alias("score"),
         )
         parts = part if parts is None else parts.unionByName(part)
     named = parts.filter(F.col("country").isNotNull() & (F.col("country") != ""))
@@ -145,7 +148,8 @@ def top_countries(ranks: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def region_summary(survey: DataFrame, region: str = "regional_indicator", score: str = "ladder_score") -> DataFrame:
     """Per region of one survey year: countries with a score, and their mean, lowest and highest score."""
-    named = survey.withColumn("__country", strip_ws(next(c for c in ALIASES["country"] if c in survey.columns)))
+    name = next(c for c in ALIASES["country"] if c in survey.columns)
+    named = survey.withColumn("__country", strip_ws(name, UNICODE_WHITESPACE))
     per_country = named.filter(F.col(score).isNotNull() & (F.col("__country") != "")).groupBy(region, "__country").agg(
         F.max(score).alias("__score")
     )

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+# Every Unicode white-space character, trimmed from both ends of names.
+_WS = " || ".join(
+    ["' '"]
+    + [
+        f"chr({c})"
+        for c in (9, 10, 11, 12, 13, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                  0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+    ]
+)
 
 HARMONIZED_CTE = f"""stacked AS (
   SELECT trim(country, {_WS}) AS country, 2019 AS year, score FROM happiness_2019

@@ -96,3 +96,10 @@ def test_harmonize_trims_dedupes_and_keeps_highest(spark):
 def test_normalize_is_null_when_all_scores_tie(spark):
     frames = {2019: spark.createDataFrame([("a", 5.0), ("b", 5.0)], "country string, score double")}
     assert [r.score_norm for r in happiness.normalized(happiness.harmonize(frames)).collect()] == [None, None]
+
+
+def test_names_lose_unicode_white_space(spark):
+    # made-up names padded with no-break, ideographic and thin spaces
+    frames = {2019: spark.createDataFrame([("\u00a0Oslo\u3000", 7.0), ("Oslo\u2009", 6.0), ("\x1cBern", 5.0)],
+                                          "country string, score double")}
+    assert sorted(tuple(r) for r in happiness.harmonize(frames).collect()) == [("Bern", 2019, 5.0), ("Oslo", 2019, 7.0)]
