@@ -6,7 +6,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.plans import covid
+from starloom.plans import covid, taxi
 from starloom.streaming import jobs
 from starloom.streaming.taxi import StarLoader
 from tests.compare import differences
@@ -98,3 +98,36 @@ def test_revision_stream_in_any_order_equals_upsert(spark, small, scratch):
     )
     for got in (merged, again):
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_late_windows_equal_a_batch_by_batch_replay(spark, small, scratch):
+    import datetime as dt
+
+    landing = os.path.join(scratch, "landing")
+    land(os.path.join(small, "taxi_trips.parquet"), landing, "taxi_trips", [400, 800, 1200, 1600])
+    got = {r.window_start: (r.trips, r.total_fare) for r in jobs.taxi_stream_late_drop_windows(
+        spark, landing, os.path.join(scratch, "w"), files_per_batch=1).collect()}
+
+    # Replay: each delivery file is one micro-batch. A row is dropped when its hour window ends at
+    # or before the late-event watermark, which is the previous batch's watermark; windows close
+    # once they end at or before the current one (the newest pickup seen, less three hours).
+    lateness = dt.timedelta(hours=3)
+    watermark, late_mark, counts = None, None, {}
+    for path in sorted(os.listdir(landing)):
+        batch = spark.read.parquet(os.path.join(landing, path))
+        trips = taxi.transform(taxi.clean(batch)).filter("pickup_datetime IS NOT NULL")
+        rows = trips.select("pickup_datetime", "fare_amount").collect()
+        for r in rows:
+            start = r.pickup_datetime.replace(minute=0, second=0, microsecond=0)
+            if late_mark is not None and start + dt.timedelta(hours=1) <= late_mark:
+                continue
+            n, fare = counts.get(start, (0, 0.0))
+            counts[start] = (n + 1, fare + r.fare_amount)
+        late_mark = watermark
+        if rows:
+            newest = max(r.pickup_datetime for r in rows) - lateness
+            watermark = newest if watermark is None else max(watermark, newest)
+    expected = {s: v for s, v in counts.items() if s + dt.timedelta(hours=1) <= watermark}
+    assert set(got) == set(expected)
+    for s, (n, fare) in expected.items():
+        assert got[s][0] == n and got[s][1] == pytest.approx(fare)
