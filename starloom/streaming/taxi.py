@@ -192,8 +192,12 @@ def start_late_drop_windows(
 ):
     """Hourly trip counts closed once the watermark passes; late trips are dropped.
 
-    The parquet file sink keeps its own log of committed files, so a restart
-    never writes a window twice.
+    The watermark is the newest pickup seen in earlier micro-batches less
+    ``lateness``. A window is written once it ends at or before the watermark;
+    a trip is dropped when its window ended at or before the previous batch's
+    watermark, so results depend on how trips are batched. The parquet file
+    sink keeps its own log of committed files, so a restart never writes a
+    window twice.
     """
     trips = (
         taxi.transform(taxi.clean(trips_stream))
