@@ -134,3 +134,13 @@ def test_distributed_rank_equals_window_rank(spark):
     by_window = {(r.year, r.country): r["rank"] for r in rank_desc(df, "score", ["year"]).collect()}
     spread = {(r.year, r.country): r["rank"] for r in rank_desc(df, "score", ["year"], distributed=True).collect()}
     assert by_window == spread
+
+
+def test_broadcast_needs_a_row_and_byte_bound(spark):
+    narrow = spark.createDataFrame([], "id bigint, hour int, day_of_week int, is_weekend boolean")
+    wide = spark.createDataFrame([], ", ".join(f"t{i} string" for i in range(5)))
+    assert keys.broadcastable(narrow, 169)
+    assert not keys.broadcastable(narrow, None)  # no proven bound
+    assert not keys.broadcastable(narrow, keys.BROADCAST_MAX_ROWS + 1)
+    assert keys.broadcastable(wide, 100_000)
+    assert not keys.broadcastable(wide, 1_000_000)  # 5 text columns x 1M rows exceed the byte bound
