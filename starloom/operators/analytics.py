@@ -22,16 +22,31 @@ def _attach(df: DataFrame, stats: DataFrame, by, small: bool) -> DataFrame:
     return lookup(df, stats, list(by))
 
 
-def rolling_mean(df: DataFrame, cols: dict, by, date_col: str, days: int = 7) -> DataFrame:
+def rolling_mean(df: DataFrame, cols: dict, by, date_col: str, days: int = 7, distributed: bool = False) -> DataFrame:
     """Trailing mean over the calendar days d-(days-1) .. d within each ``by`` group.
 
-    A RANGE frame over the day number: days absent from the data are skipped
-    rather than counted, and nulls are ignored. ``cols`` maps source to output.
-    The window sorts each group in one task, which suits groups bounded by the
-    calendar (one row per key and day).
+    Days absent from the data are skipped rather than counted, and nulls are
+    ignored. ``cols`` maps source to output. By default a RANGE window over
+    the day number sorts each group in one task, which suits groups bounded
+    by the calendar (one row per key and day). With ``distributed`` each row
+    is copied to the ``days`` days whose windows hold it, averaged per (key,
+    day) with map-side combining, and joined back, so no group ever holds
+    more than ``days`` rows per day.
     """
-    w = Window.partitionBy(*by).orderBy(F.unix_date(F.col(date_col))).rangeBetween(-(days - 1), 0)
-    return df.withColumns({out: F.avg(src).over(w) for src, out in cols.items()})
+    if not distributed:
+        w = Window.partitionBy(*by).orderBy(F.unix_date(F.col(date_col))).rangeBetween(-(days - 1), 0)
+        return df.withColumns({out: F.avg(src).over(w) for src, out in cols.items()})
+    from starloom.operators.keys import lookup
+
+    copies = df.select(
+        *by,
+        F.unix_date(F.col(date_col)).alias("__from"),
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("__ahead"),
+        *[F.col(src) for src in cols],
+    ).withColumn("__day", F.col("__from") + F.col("__ahead"))
+    means = copies.groupBy(*by, "__day").agg(*[F.avg(src).alias(out) for src, out in cols.items()])
+    keyed = df.withColumn("__day", F.unix_date(F.col(date_col)))
+    return lookup(keyed, means, [*by, "__day"]).drop("__day")
 
 
 def rank_desc(df: DataFrame, col: str, by, out: str = "rank", distributed: bool = False) -> DataFrame:

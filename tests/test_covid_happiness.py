@@ -103,3 +103,19 @@ def test_names_lose_unicode_white_space(spark):
     frames = {2019: spark.createDataFrame([("\u00a0Oslo\u3000", 7.0), ("Oslo\u2009", 6.0), ("\x1cBern", 5.0)],
                                           "country string, score double")}
     assert sorted(tuple(r) for r in happiness.harmonize(frames).collect()) == [("Bern", 2019, 5.0), ("Oslo", 2019, 7.0)]
+
+
+def test_distributed_rolling_mean_equals_window(spark, data_root):
+    import os
+
+    from starloom.operators.analytics import rolling_mean
+
+    df = covid.country_days(spark.read.parquet(os.path.join(data_root, "odd", "covid_daily.parquet")))
+    cols = {"new_cases": "a", "new_deaths": "b"}
+    by_window = {(r.iso_code, r.date): (r.a, r.b) for r in rolling_mean(df, cols, ["iso_code"], "date").collect()}
+    spread = rolling_mean(df, cols, ["iso_code"], "date", distributed=True)
+    got = {(r.iso_code, r.date): (r.a, r.b) for r in spread.collect()}
+    assert got.keys() == by_window.keys()
+    for k, (a, b) in by_window.items():
+        assert got[k][0] == (pytest.approx(a) if a is not None else None)
+        assert got[k][1] == (pytest.approx(b) if b is not None else None)
