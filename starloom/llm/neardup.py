@@ -120,19 +120,13 @@ def may_be_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).mean(-1) >= expected + (1 - expected) / 256
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold.
-
-    Pairs are dealt into a grid by the hashes of both sides. A set is sent once to
-    each grid cell that needs it, not once per pair.
-    """
-    pairs, _ = keep(pairs, "pairs")
-    wanted, sets = keep(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "pairs")
-    chosen, _ = keep(classes.join(small_or_shuffled(wanted, sets), "set_key").select("set_key", "sample"), "pairs")
+def _full_sets(wanted: DataFrame, rows: int, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles of the ``rows`` classes named in ``wanted`` (set_key), computed from one text each."""
+    chosen, _ = keep(classes.join(small_or_shuffled(wanted, rows), "set_key").select("set_key", "sample"), "pairs")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     same = texts["text_key"] == F.col("sample.text_key")
     same &= texts["doc_id"].eqNullSafe(F.col("sample.doc_id"))
-    texts = texts.join(small_or_shuffled(chosen, sets), same).select("set_key", "text").dropDuplicates(["set_key"])
+    texts = texts.join(small_or_shuffled(chosen, rows), same).select("set_key", "text").dropDuplicates(["set_key"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,11 +138,22 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
                     names=["set_key", "shingles"],
                 )
 
+    return texts.mapInArrow(expand, "set_key long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold.
+
+    Pairs are dealt into a grid by the hashes of both sides. A set is sent once to
+    each grid cell that needs it, not once per pair.
+    """
+    pairs, _ = keep(pairs, "pairs")
+    wanted, sets = keep(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "pairs")
     side = max(8, math.ceil(sets / 2000))
     cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
     dealt = pairs.withColumn("cell", cell)
     needs = dealt.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    shipped = needs.join(texts.mapInArrow(expand, "set_key long, shingles binary"), "set_key")
+    shipped = needs.join(_full_sets(wanted, sets, classes, docs), "set_key")
 
     def compare(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         sets = {k: np.frombuffer(s, dtype=np.uint64) for k, s in zip(given["set_key"], given["shingles"])}
@@ -166,56 +171,72 @@ def similar(left: np.ndarray, right: np.ndarray) -> bool:
     return 100 * shared >= PERCENT * (len(merged) - shared)
 
 
-def _unsettled(members: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Likely pairs between different components that share a bucket and were not compared yet.
+def _missing_links(members: DataFrame, classes: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between different components that share a bucket, found by comparing its members with each other.
 
     Large buckets are cut into blocks, and each pair of blocks is compared in
-    its own group, so no task holds a whole bucket.
+    its own group, so no task holds a whole bucket. Full sets travel with the
+    members: only links leave a group, however many pairs it compares.
     """
-    labelled = members.join(roots, members["set_key"] == roots["node"], "left").select(
-        "bucket", "size", "pivot", "set_key", F.coalesce("root", "set_key").alias("root")
-    )
-    labelled, _ = keep(labelled, "buckets")
-    mixed, _ = keep(
-        labelled.where("size > 2").groupBy(F.col("bucket").alias("open"))
-        .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("open"),
+    labelled, _ = keep(
+        members.join(roots, members["set_key"] == roots["node"], "left").select(
+            "bucket", "band", "size", "pivot", "set_key", F.coalesce("root", "set_key").alias("root")
+        ),
         "buckets",
     )
-    left = labelled.where("set_key <> pivot").join(mixed, labelled["bucket"] == mixed["open"], "left_semi")
+    mixed = labelled.where("size > 2").groupBy(F.col("bucket").alias("open")).agg(
+        F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    mixed, buckets = keep(mixed.where("low <> high").select("open"), "buckets")
+    # Pairs with the pivot were compared before.
+    left = labelled.where("set_key <> pivot").join(
+        small_or_shuffled(mixed, buckets), labelled["bucket"] == mixed["open"], "left_semi"
+    )
+    left, rows = keep(left, "buckets")
+    wanted, sets = keep(left.select("set_key").distinct(), "buckets")
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_key"), parts)
-    dealt = left.withColumn("part", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    sized = classes.select("set_key", "n_shingles", "signature")
-    dealt = dealt.join(sized, "set_key").select(
-        "set_key", "root", "n_shingles", "signature", "part",
+    own = F.pmod(F.xxhash64("set_key"), parts).cast("int")
+    dealt = left.withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = dealt.select(
+        "set_key", "root", "band", "part",
         F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
     )
-    groups = buckets_for(members.sparkSession, 0)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block", kind="stable")
-        block, root, size, part, key = (rows[c].to_numpy() for c in ("block", "root", "n_shingles", "part", "set_key"))
-        signature = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(-1, BANDS * ROWS)
-        edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
-        found = []
-        for start, end in zip(edges[:-1], edges[1:]):
-            across = part[start:end].min() != part[start:end].max()
-            for i in range(start, end - 1):
-                later = np.arange(i + 1, end)
-                later = later[
-                    (root[later] != root[i])
-                    & (PERCENT * np.maximum(size[later], size[i]) <= 100 * np.minimum(size[later], size[i]))
-                ]
-                if across:
-                    later = later[part[later] != part[i]]
-                if len(later):
-                    later = later[may_be_similar(signature[later], signature[i])]
-                    found.append(np.stack((np.minimum(key[later], key[i]), np.maximum(key[later], key[i])), 1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    grouped = dealt.groupBy(F.pmod("block", F.lit(groups)).alias("group"))
-    return grouped.applyInPandas(compare, "a long, b long").distinct()
+    full = _full_sets(wanted, sets, classes, docs).join(classes.select("set_key", "signature"), "set_key")
+    groups = buckets_for(members.sparkSession, rows, 2000)
+    grouped = dealt.join(full, "set_key").groupBy(F.pmod("block", F.lit(groups)).alias("group"))
+    return grouped.applyInPandas(_links_in_blocks, "a long, b long").distinct()
+
+
+def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join different components within each block of the rows."""
+    rows = rows.sort_values("block", kind="stable")
+    block, root, band, part, key = (rows[c].to_numpy() for c in ("block", "root", "band", "part", "set_key"))
+    root = root.copy()
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+    size = np.array([len(s) for s in sets])
+    signature = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+    edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True]))) if len(rows) else [0]
+    links = []
+    for start, end in zip(edges[:-1], edges[1:]):
+        across = part[start:end].min() != part[start:end].max()
+        for i in range(start, end - 1):
+            later = np.arange(i + 1, end)
+            wanted = root[later] != root[i]
+            wanted &= PERCENT * np.maximum(size[later], size[i]) <= 100 * np.minimum(size[later], size[i])
+            if across:
+                wanted &= part[later] != part[i]
+            later = later[wanted]
+            if len(later):
+                same = signature[later] == signature[i]
+                # Each pair is compared in the first bucket that both share.
+                first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band[i]
+                later = later[first & may_be_similar(signature[later], signature[i])]
+            for j in later:
+                if root[j] != root[i] and similar(sets[i], sets[j]):
+                    links.append((min(key[i], key[j]), max(key[i], key[j])))
+                    root[start:end][root[start:end] == root[j]] = root[i]
+    links = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,7 +257,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    entries = classes.select("set_key", F.explode("bands").alias("bucket"))
+    entries = classes.select("set_key", F.posexplode("bands").alias("band", "bucket"))
     buckets, count = keep(
         entries.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("size"), F.min_by("set_key", F.xxhash64("bucket", "set_key")).alias("pivot")
@@ -249,7 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).distinct()
     links, _ = keep(_confirmed(_similar_signatures(pairs, classes), classes, docs), "links")
     roots = components(links)
-    more, found = keep(_confirmed(_unsettled(members, classes, roots), classes, docs), "links")
+    more, found = keep(_missing_links(members, classes, roots, docs), "links")
     if found:
         roots = components(links.unionByName(more))
     roots, linked = keep(roots, "components")
