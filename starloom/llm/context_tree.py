@@ -95,7 +95,8 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     for k in range(1, 7):
         shift = shift + np.log(x + k)
     y = x + 7
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - 1 / (1680 * y**7)
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - shift
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

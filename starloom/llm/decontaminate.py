@@ -21,7 +21,7 @@ from starloom.llm.words import LOWER, Texts, find_words, hash_words, mix, text_c
 
 # Share of an item's words that may be edited.
 TOLERANCE = 0.2
-WALKS = 16
+WALKS = 6
 STARTS = 6
 SAMPLED = 3
 ITEMS_PER_PASS = 50_000
@@ -91,8 +91,8 @@ def index_items(ids: list[int], texts: pa.Array) -> Items:
             early = np.arange(max(1, min(b - a, (b - a) * 6 // 10)) if b > a else 0)
             starts.append(early[np.argsort(-lengths[a:b][early], kind="stable")[:STARTS]])
     flat = np.concatenate([*words, np.zeros(1, dtype=np.uint64)])
-    base = np.concatenate(([0], np.cumsum([len(w) for w in words])))
-    item = np.repeat(np.arange(len(words)), [len(s) for s in starts]).astype(np.int64)
+    base = np.cumsum([0, *(len(w) for w in words)])
+    item = np.repeat(np.arange(len(words)), np.array([len(s) for s in starts], dtype=np.int64))
     start = np.concatenate([*starts, np.zeros(0, dtype=np.int64)]).astype(np.int64)
     at, end = base[item] + start, base[item + 1] if len(item) else item
     is_start = np.zeros(1 << 20, dtype=bool)
@@ -188,13 +188,13 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> D
     several passes.
     """
     spark = docs.sparkSession
-    wanted = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
+    wanted = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where(F.length("text") > 0)
     passes = wanted.count() // ITEMS_PER_PASS + 1
     results = []
     for number in range(passes):
         table = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
         shared = spark.sparkContext.broadcast(index_items(table["item_id"].to_pylist(), table["text"]))
-        results.append(docs.select(F.col(key).cast("long"), "text").mapInArrow(_search(shared), MATCHES))
+        results.append(docs.select(F.col(key).cast("long"), F.lower("text")).mapInArrow(_search(shared), MATCHES))
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)

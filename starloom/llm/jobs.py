@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
-    """Severity of toxic language in every document: expected grade, likeliest grade and whether it is toxic."""
+    """Severity of toxic language in every document: expected grade, median grade and whether it is toxic."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     model = severity.fit(_labelled(docs, spark, tables, "toxic"), "toxic", graded=False)
     scored = severity.score(docs, model)

@@ -69,7 +69,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
         for batch in batches:
             rows = []
             for key, doc, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
-                ids = ids_of.encode((text.as_py() or "").encode()) + end
+                ids = ids_of.encode((text.as_py() or "").encode().lower()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row = (key, doc, k, at // 4, len(part) // 4, zlib.crc32(part))

@@ -86,13 +86,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
-    words = F.col("n_words").cast("double")
+    """The measures compared with other documents; null for a text without words."""
     return {
-        "symbols": F.col("n_symbols") / words,
-        "repeated_lines": F.col("n_dup_lines") / F.col("n_lines").cast("double"),
-        "repeated_words": F.col("n_repeat_words") / words,
-        "word_length": F.col("word_chars") / words,
-        "capitals": F.col("n_capitals") / F.col("word_chars").cast("double"),
+        "symbols": F.try_divide("n_symbols", "n_words"),
+        "repeated_lines": F.try_divide("n_dup_lines", "n_lines"),
+        "repeated_words": F.try_divide("n_repeat_words", "n_words"),
+        "word_length": F.try_divide("word_chars", "n_words"),
+        "capitals": F.try_divide("n_capitals", "word_chars"),
     }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from starloom.llm.features import BITS, indicators, sample, sums
 from starloom.llm.words import text_chunks
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 WORDS_ONLY = {"trigrams": False, "pairs": False}
 
 
@@ -50,8 +50,12 @@ def grade_by_markers(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (found > np.median(found[toxic])), 0)
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, ridge: float = 2e-4) -> OrdinalModel:
-    """Maximum likelihood of the cumulative-link model by adaptive gradient steps; grades are 0..K."""
+def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, ridge: float = 1e-3) -> OrdinalModel:
+    """Penalised maximum likelihood of the cumulative-link model; grades are 0..K.
+
+    Gradient steps with momentum, scaled by each word's curvature, so that a rare
+    but telling word is learned as fast as a common one.
+    """
     top = int(grades.max()) if len(grades) else 0
     if top < 1:
         return OrdinalModel(np.zeros(1 << BITS), np.full(1, 30.0))
@@ -60,7 +64,9 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rid
     features = np.concatenate(rows).astype(np.int64)
     bounds = np.concatenate(([0], np.cumsum([len(r) for r in rows])))
     owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
-    weights, past, past_cuts = np.zeros(1 << BITS), np.full(1 << BITS, 1e-8), np.full(top, 1e-8)
+    weights, speed, cut_speed = np.zeros(1 << BITS), np.zeros(1 << BITS), np.zeros(top)
+    curvature = np.bincount(features, minlength=1 << BITS) / (4 * len(rows)) + ridge
+    rate = 1 / max(len(features) / len(rows), 1)
     at = np.arange(len(rows))
     for _ in range(steps):
         above = logistic(sums(weights[features], bounds)[:, None] - thresholds[None, :])
@@ -73,11 +79,10 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rid
         np.add.at(cuts, grades + 1, lower)
         step = np.bincount(features, (upper - lower)[owner], minlength=1 << BITS) / len(rows)
         step -= ridge * weights
-        past += step**2
-        weights += 0.5 * step / np.sqrt(past)
-        cut_step = cuts[1:-1] / len(rows)
-        past_cuts += cut_step**2
-        thresholds = np.sort(thresholds + 0.1 * cut_step / np.sqrt(past_cuts))
+        speed = 0.9 * speed + rate * step / curvature
+        weights += speed
+        cut_speed = 0.9 * cut_speed + 0.3 * cuts[1:-1] / len(rows)
+        thresholds = np.sort(thresholds + cut_speed)
     return OrdinalModel(weights, thresholds)
 
 
@@ -92,7 +97,7 @@ def fit(labelled: DataFrame, label: str, graded: bool = True, limit: int = SAMPL
 
 
 def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """Add ``severity`` (the expected grade) and ``grade`` (the most likely one).
+    """Add ``severity`` (the expected grade) and ``grade`` (the median one).
 
     A null or empty text has no words and gets the grade of a text that says nothing.
     """
@@ -104,10 +109,8 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
         for batch in batches:
             above = [shared.value.above(*indicators(c, **WORDS_ONLY)) for c in text_chunks(batch.column(at))]
             above = np.concatenate(above) if above else np.zeros((0, 1))
-            edges = np.ones((len(above), 1)), np.zeros((len(above), 1))
-            chance = -np.diff(np.concatenate((edges[0], above, edges[1]), 1), axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(above.sum(1)), pa.array(chance.argmax(1).astype(np.int32))],
+                [*batch.columns, pa.array(above.sum(1)), pa.array((above > 0.5).sum(1).astype(np.int32))],
                 names=[*kept, "severity", "grade"],
             )
 
