@@ -93,7 +93,7 @@ def value_spans(
     its exact place. The offsets table has at most one row per partition plus
     one per group; with a known ``groups_bound`` it is broadcast.
     """
-    from starloom.operators.keys import BROADCAST_MAX_ROWS
+    from starloom.operators.keys import lookup
     from starloom.session import ensure_checkpoint_dir
 
     spark = df.sparkSession
@@ -112,12 +112,11 @@ def value_spans(
         F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"),
         F.sum("__t").over(Window.partitionBy(*by)).alias("__n"),
     )
-    if groups_bound is not None and n_parts + groups_bound <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
+    bound = None if groups_bound is None else n_parts + groups_bound
     below = Window.partitionBy("__part", *by).orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    counted = ranged.withColumn("__below", F.coalesce(F.sum("__c").over(below), F.lit(0)))
     return (
-        ranged.withColumn("__below", F.coalesce(F.sum("__c").over(below), F.lit(0)))
-        .join(offsets, ["__part", *by])
+        lookup(counted, offsets, ["__part", *by], size_bound=bound)
         .select(*by, col, "__c", (F.col("__off") + F.col("__below")).alias("__lo"), "__n")
     )
 

@@ -75,15 +75,20 @@ def schemas(spark: SparkSession, frames: dict, key: str = "year") -> DataFrame:
     return spark.createDataFrame(rows, f"{key} int, position int, column string")
 
 
-def enforce(result: DataFrame, label: str = "check") -> DataFrame:
+def enforce(result: DataFrame) -> DataFrame:
     """Raise ``GateFailed`` naming every failed row; return the result otherwise.
 
-    Gate results are a handful of rows, so collecting the failures is bounded.
+    A row is named by its columns before ``observed``. Gate results are a
+    handful of rows, so collecting them is bounded; the returned rows are the
+    collected ones, so the checks run once.
     """
-    failed = result.filter(~F.coalesce(F.col("passed"), F.lit(False))).collect()
+    rows = result.collect()
+    names = result.columns[: result.columns.index("observed")]
+    failed = [r for r in rows if not r["passed"]]
     if failed:
         raise GateFailed(
-            f"{r[label]}: observed {r['observed']}" + (f", expected {r['expected']}" if "expected" in r else "")
+            f"{' '.join(str(r[n]) for n in names)}: observed {r['observed']}"
+            + (f", expected {r['expected']}" if "expected" in r else "")
             for r in failed
         )
-    return result
+    return result.sparkSession.createDataFrame(rows, result.schema)

@@ -24,6 +24,9 @@ FIRST_SEEN = "__first_seen"
 # (one row per 4M input rows), small enough for one task to sort.
 ROWS_PER_RANGE = 1 << 22
 
+# ... and no smaller than this, when a smaller input is spread over all cores.
+MIN_ROWS_PER_RANGE = 50_000
+
 # A dimension this small is broadcast to every task without further checks.
 BROADCAST_MAX_ROWS = 1_000_000
 # ... provided its estimated size (rows x estimated row width) stays under this.
@@ -50,6 +53,12 @@ def key_stats(df: DataFrame, order: Column) -> tuple:
     return s["lo"], s["hi"], s["n"]
 
 
+def range_rows(df: DataFrame, rows: int, most: int) -> int:
+    """Rows per range that give every core a range, within ``MIN_ROWS_PER_RANGE`` and ``most``."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(most, max(MIN_ROWS_PER_RANGE, math.ceil(rows / cores)))
+
+
 def add_ranges(
     df: DataFrame, order: Column, rows_per_range: int = ROWS_PER_RANGE, stats: tuple | None = None
 ) -> DataFrame:
@@ -85,6 +94,8 @@ def number_rows(
     ``RANGE_SLACK`` times its target (a key with large gaps), the rows are
     numbered through sampled range partitions instead.
     """
+    stats = stats or key_stats(df, F.col(order_col))
+    rows_per_range = range_rows(df, stats[2], rows_per_range)
     ranged = add_ranges(df, F.col(order_col), rows_per_range, stats)
     ensure_checkpoint_dir(df.sparkSession)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
@@ -212,7 +223,9 @@ def max_before(
     which case sampled range partitions are used.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = add_ranges(df, F.col(order_col), rows_per_range)
+    stats = key_stats(df, F.col(order_col))
+    rows_per_range = range_rows(df, stats[2], rows_per_range)
+    ranged = add_ranges(df, F.col(order_col), rows_per_range, stats)
     totals = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"), F.max(value_col).alias("m")).checkpoint(eager=True)
     if (totals.agg(F.max("n")).first()[0] or 0) > RANGE_SLACK * rows_per_range:
         ranged = sampled_ranges(df, [order_col])

@@ -133,11 +133,15 @@ def fact(df: DataFrame, countries: DataFrame, dates: DataFrame, country_rows=Non
 def merge_revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert: per (iso_code, date) the newest revision wins; untouched keys keep their row.
 
-    Stored rows carry a null stamp, which ranks below any revision, so
-    applying the same updates again changes nothing.
+    A stored row keeps the stamp of the revision it came from, so a late
+    delivery of an older revision changes nothing. Rows that were never revised
+    have a null stamp, which ranks below any revision.
     """
     cols = updates.columns
-    base = stored.withColumn(STAMP, F.lit(None).cast(updates.schema[STAMP].dataType)).select(*cols)
+    base = stored
+    if STAMP not in stored.columns:
+        base = stored.withColumn(STAMP, F.lit(None).cast(updates.schema[STAMP].dataType))
+    base = base.select(*cols)
     return latest_per_key(base.unionByName(updates), list(KEYS), STAMP)
 
 

@@ -30,9 +30,9 @@ def covid_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check each required COVID-19 column by exact name, from the schema alone."""
+    """Check each required COVID-19 column by exact name, from the schema; fail naming every missing one."""
     df = daily(spark, tables_dir)
-    return gates.required_columns(spark, df, covid.REQUIRED_COLUMNS)
+    return gates.enforce(gates.required_columns(spark, df, covid.REQUIRED_COLUMNS))
 
 
 def covid_distinct_countries_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +85,11 @@ def covid_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/fact_covid")
 
 
-def covid_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table with the newest revision of each country-day merged in."""
-    return covid.merge_revisions(daily(spark, tables_dir), read_table(spark, tables_dir, "covid_update"))
+def covid_revision_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the stored table with the newest revision of each country-day merged in."""
+    out = f"{out_dir or new_run_dir(spark, 'covid_revisions')}/covid_daily"
+    write_parquet(covid.merge_revisions(daily(spark, tables_dir), read_table(spark, tables_dir, "covid_update")), out)
+    return spark.read.parquet(out)
 
 
 def covid_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

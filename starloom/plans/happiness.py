@@ -31,7 +31,7 @@ IQR_K = 1.5
 
 def check_key_columns(spark: SparkSession, frames: dict) -> DataFrame:
     """Fail unless each year has a country and a score column under an accepted name."""
-    return gates.enforce(gates.any_of_columns(spark, frames, ALIASES), label="requirement")
+    return gates.enforce(gates.any_of_columns(spark, frames, ALIASES))
 
 
 def ingest_counts(frames: dict, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -79,7 +79,7 @@ def scored(harmonized: DataFrame) -> DataFrame:
 
 
 def ranked(harmonized: DataFrame) -> DataFrame:
-    return rank_desc(scored(harmonized), "score", ["year"])
+    return rank_desc(scored(harmonized), "score", ["year"], distributed=True)
 
 
 def normalized(harmonized: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def dim_year(harmonized: DataFrame) -> DataFrame:
 
 def fact(harmonized: DataFrame, countries: DataFrame, years: DataFrame, country_rows=None, year_rows=None):
     rows = quartile_fences(
-        rank_desc(min_max_scale(scored(harmonized), "score", ["year"], "score_norm", small_groups=True), "score", ["year"]),
+        rank_desc(min_max_scale(scored(harmonized), "score", ["year"], "score_norm", small_groups=True), "score", ["year"], distributed=True),
         "score",
         ["year"],
         IQR_K,

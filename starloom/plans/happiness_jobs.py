@@ -59,8 +59,8 @@ def schema_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_any_of_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which accepted country and score column each year has."""
-    return gates.any_of_columns(spark, frames(spark, tables_dir), happiness.ALIASES)
+    """Which accepted country and score column each year has; fail naming every year that lacks one."""
+    return gates.enforce(gates.any_of_columns(spark, frames(spark, tables_dir), happiness.ALIASES))
 
 
 def csv_scan_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -454,12 +454,15 @@ def clean_and_write(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame
 def transform_and_write(cleaned: DataFrame, out_path: str, negative: str = "zero") -> tuple[DataFrame, dict]:
     """Write the transformed trips, observing the report counters on the same pass.
 
-    Fails when the cleaned input is empty; the count comes from the write's
-    own observation, so the gate costs no extra scan. The counters include
+    Fails when the cleaned input is empty, before an earlier output is
+    replaced; looking for one row ends at the first that is kept. The counters include
     the smallest and largest ``row_id`` written, for numbering the trips.
     """
     if negative not in NEGATIVE_STRATEGIES:
         raise ValueError(f"negative must be one of {NEGATIVE_STRATEGIES}, not {negative!r}")
+    gates.enforce(
+        gates.check_row("cleaned trips non-empty", 0 if cleaned.isEmpty() else 1, 1, cleaned.sparkSession)
+    )
     t = typed(cleaned)
     obs = Observation()
     t = t.observe(obs, *transform_counters(t))
@@ -475,9 +478,6 @@ def transform_and_write(cleaned: DataFrame, out_path: str, negative: str = "zero
     written = out_obs.get
     counts["order_stats"] = (written["lo"], written["hi"], written["rows"])
     log.info("transform (%s): %s", negative, counts)
-    gates.enforce(
-        gates.check_row("cleaned trips non-empty", counts["input_rows"], 1, cleaned.sparkSession)
-    )
     return cleaned.sparkSession.read.parquet(out_path), counts
 
 

@@ -344,8 +344,8 @@ def sample_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that cleaning left at least one trip."""
-    return gates.non_empty(taxi.clean(raw_trips(spark, tables_dir)), "cleaned trips non-empty")
+    """Check that cleaning left at least one trip; fail otherwise."""
+    return gates.enforce(gates.non_empty(taxi.clean(raw_trips(spark, tables_dir)), "cleaned trips non-empty"))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,15 +357,13 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS) -> DataFrame:
-    """Check that the trips and each happiness year hold at least ``n`` rows."""
-    return gates.min_rows(
-        {
-            "taxi_trips rows": landed_trips(spark, tables_dir),
-            "happiness 2019 rows": read_table(spark, tables_dir, "happiness_2019"),
-            "happiness 2020 rows": read_table(spark, tables_dir, "happiness_2020"),
-        },
-        n,
-    )
+    """Check that the trips and each happiness year hold at least ``n`` rows; fail naming every short table."""
+    tables = {
+        "taxi_trips rows": landed_trips(spark, tables_dir),
+        "happiness 2019 rows": read_table(spark, tables_dir, "happiness_2019"),
+        "happiness 2020 rows": read_table(spark, tables_dir, "happiness_2020"),
+    }
+    return gates.enforce(gates.min_rows(tables, n))
 
 
 # ---------------------------------------------------------------- analytics

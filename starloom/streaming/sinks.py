@@ -28,7 +28,9 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None, befo
     """All partitions of a batch-keyed table (or those before ``before``); None if none exist."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         if schema is None:
             return None
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
@@ -38,12 +40,14 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None, befo
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Read the parquet files of one table in ``folder`` as a stream.
+    """Read one table in ``folder`` as a stream.
 
+    The table is a file or a folder ``<name>.parquet``, or numbered deliveries
+    such as ``<name>_001.parquet``, each a file or a folder of part files.
     Files are picked in arrival order; ``files_per_batch`` caps each
     micro-batch so a backlog is worked off in bounded steps.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,[_-][0-9]*}}.parquet")

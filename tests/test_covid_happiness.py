@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators import gates
 from starloom.plans import covid, happiness
@@ -62,8 +63,12 @@ def test_upsert_takes_newest_revision_and_is_idempotent(spark):
         DAY + datetime.timedelta(days=1): (3.0, None),
         DAY + datetime.timedelta(days=5): (3.0, t),
     }
-    twice = covid.merge_revisions(once.drop("revised_at"), updates)
+    twice = covid.merge_revisions(once, updates)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    # An older revision delivered later changes neither values nor stamps.
+    late = updates.withColumn("total_cases", F.lit(99.0)).withColumn("revised_at", F.lit(t - datetime.timedelta(days=1)))
+    after = {r.date: (r.total_cases, r.revised_at) for r in covid.merge_revisions(once, late.filter(F.col("date") == DAY)).collect()}
+    assert after == got
 
 
 def test_ingest_names_every_short_year(spark):
