@@ -73,5 +73,5 @@ def sample(labelled: DataFrame, label: str, limit: int, **which) -> tuple[list[n
                 )
 
     table = picked.mapInArrow(extract, "features array<int>, label int").toArrow()
-    found = [np.asarray(f.values, dtype=np.int64) for f in table["features"]]
+    found = [np.asarray(f.values) for f in table["features"]]
     return found, table["label"].to_numpy().astype(np.int64)

@@ -52,7 +52,7 @@ def hinge_by_dual_descent(
     """Weights of a linear support vector machine over unit-length rows ``ratios[features]``."""
     rng = np.random.default_rng(5)
     side = np.where(good, 1.0, -1.0)
-    values = [ratios[r] / max(np.linalg.norm(ratios[r]), 1e-6) for r in rows]
+    values = [(ratios[r] / max(np.linalg.norm(ratios[r]), 1e-6)).astype(np.float32) for r in rows]
     share = np.array([penalty / (2 * max(g, 1e-9)) for g in (np.mean(~good), np.mean(good))])[good.astype(int)]
     weights, dual = np.zeros(len(ratios)), np.zeros(len(rows))
     for _ in range(epochs):
