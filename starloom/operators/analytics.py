@@ -197,8 +197,11 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, count_col: str) ->
     A grouped count combined map-side is exact and costs one pass, whatever
     the skew; the share threshold is applied against the total of all rows.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    total = counts.agg(F.sum(count_col)).scalar()  # a scalar subquery: one value, computed once
+    from starloom.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col)).checkpoint(eager=True)
+    total = counts.agg(F.sum(count_col)).scalar()
     return counts.filter(F.col(col).isNotNull() & (F.col(count_col) >= F.lit(min_share) * total)).select(
         col, F.col(count_col).cast("bigint")
     )

@@ -372,14 +372,15 @@ def star_rows(trips: DataFrame) -> DataFrame:
     )
 
 
-def star_row_counts(trips: DataFrame) -> dict:
-    """Row counts the star would have, as lazy one-row aggregates over the trips."""
-    parts = with_time_parts(trips.select("pickup_datetime"))
-    return {
-        "dim_time": parts.select(*TIME_KEYS).distinct(),
-        "dim_payment": trips.select("payment_type").distinct(),
-        "fact_trips": trips.select(ORDER),
-    }
+def star_row_counts(trips: DataFrame) -> DataFrame:
+    """(name, rows) of the star's three tables, from one pass over the trips."""
+    parts = with_time_parts(trips.select("pickup_datetime", "payment_type"))
+    counts = parts.agg(
+        F.count_distinct(F.struct(*TIME_KEYS)).alias("dim_time"),
+        F.count_distinct(F.struct("payment_type")).alias("dim_payment"),
+        F.count(F.lit(1)).alias("fact_trips"),
+    )
+    return counts.unpivot([], counts.columns, "name", "rows")
 
 
 def join_star(fact: DataFrame, time_dim: DataFrame, payment_dim: DataFrame, payment_rows: int | None = None):
@@ -528,7 +529,9 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     per_zone = trips.groupBy("pickup_location_id").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare")
     )
-    total = per_zone.agg(F.sum("trips")).scalar()  # a scalar subquery: one value, computed once
+    ensure_checkpoint_dir(trips.sparkSession)
+    per_zone = per_zone.checkpoint(eager=True)  # few rows; the total is taken from them, not from the trips
+    total = per_zone.agg(F.sum("trips")).scalar()
     return per_zone.select(
         "pickup_location_id",
         F.col("trips").cast("bigint"),

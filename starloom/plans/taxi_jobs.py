@@ -26,7 +26,7 @@ from starloom.operators.filters import in_box, in_range, not_missing, rename_rep
 from starloom.operators.keys import keep_first, max_before, number_rows
 from starloom.operators.reports import describe, describe_approx, first_n, row_counts, value_counts
 from starloom.plans import taxi
-from starloom.session import new_run_dir
+from starloom.session import ensure_checkpoint_dir, new_run_dir
 from starloom.sources.csv import read_csv, write_csv
 from starloom.sources.jdbc import read_jdbc, write_jdbc
 from starloom.sources.tables import read_table, spread
@@ -144,7 +144,12 @@ def taxi_star_database_export(
     url = url or "jdbc:derby:memory:starloom;create=true"
     star = taxi_star(spark, tables_dir, out_dir)
     export_star_jdbc(star, url, **options)
-    back = read_jdbc(spark, url, "fact_trips", **options)
+    # Trip ids run from 1 to the number of trips without gaps, so equal ranges of them are equal shares.
+    shares = {
+        "partitionColumn": "trip_id", "lowerBound": 1, "upperBound": max(2, star.row_counts["fact_trips"]),
+        "numPartitions": spark.sparkContext.defaultParallelism,
+    }
+    back = read_jdbc(spark, url, "fact_trips", **{**shares, **options})
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star.fact_trips.schema.fields])
 
 
@@ -272,13 +277,15 @@ def trip_dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ids 1..N without gaps in delivery order, over the transformed trips."""
-    trips = transformed_trips(spark, tables_dir).select(taxi.ORDER)
+    ensure_checkpoint_dir(spark)
+    trips = transformed_trips(spark, tables_dir).select(taxi.ORDER).checkpoint(eager=True)
     return number_rows(trips, taxi.ORDER, "trip_id")
 
 
 def late_arrivals(trips: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Trips picked up more than ``lateness_minutes`` before the latest pickup delivered earlier."""
-    t = trips.select(taxi.ORDER, "pickup_datetime")
+    ensure_checkpoint_dir(trips.sparkSession)
+    t = trips.select(taxi.ORDER, "pickup_datetime").checkpoint(eager=True)
     seen = max_before(t, taxi.ORDER, "pickup_datetime", "max_seen")
     late_by = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("max_seen"))
     return seen.filter(F.col("pickup_datetime").isNotNull() & (late_by > F.lit(lateness_minutes * 60_000_000))).select(
@@ -350,10 +357,8 @@ def gate_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per star table and per ingested happiness year."""
-    counts = taxi.star_row_counts(transformed_trips(spark, tables_dir))
-    counts["happiness_2019"] = read_table(spark, tables_dir, "happiness_2019")
-    counts["happiness_2020"] = read_table(spark, tables_dir, "happiness_2020")
-    return row_counts(counts)
+    years = {name: read_table(spark, tables_dir, name) for name in ("happiness_2019", "happiness_2020")}
+    return taxi.star_row_counts(transformed_trips(spark, tables_dir)).unionByName(row_counts(years))
 
 
 def gate_min_rows(spark: SparkSession, tables_dir: str, n: int = taxi.MIN_ROWS) -> DataFrame:
