@@ -159,3 +159,41 @@ def region_summary(survey: DataFrame, region: str = "regional_indicator", score:
         F.min("__score").alias("min_score"),
         F.max("__score").alias("max_score"),
     ).withColumnRenamed(region, "region")
+
+
+# Explanatory factors: the name reported, and the column names accepted for it.
+FACTORS = {
+    "gdp": ("gdp_per_capita", "logged_gdp_per_capita"),
+    "social_support": ("social_support",),
+    "healthy_life_expectancy": ("healthy_life_expectancy",),
+    "freedom_to_make_life_choices": ("freedom_to_make_life_choices",),
+    "generosity": ("generosity",),
+    "perceptions_of_corruption": ("perceptions_of_corruption",),
+}
+
+
+def factor_correlation(frames: dict) -> DataFrame:
+    """Pearson correlation of every factor with the score, per year, over distinct survey rows.
+
+    Null when fewer than two rows have both values or either value is constant.
+    """
+    years = []
+    for year, df in frames.items():
+        score = next(c for c in ALIASES["score"] if c in df.columns)
+        aggregates = []
+        for factor, names in FACTORS.items():
+            x, y = (F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in (next(c for c in names if c in df.columns), score))
+            both = x.isNotNull() & y.isNotNull()
+            x, y = F.when(both, x), F.when(both, y)
+            varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            strength = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+            aggregates.append(
+                F.struct(F.lit(factor).alias("factor"), F.count(x).alias("countries"), F.when(varies, strength).alias("correlation"))
+            )
+        # A year is one row of six results, whatever its size.
+        one = df.distinct().agg(F.array(*aggregates).alias("found"))
+        years.append(one.select(F.lit(year).cast("int").alias("year"), F.inline("found")))
+    out = years[0]
+    for more in years[1:]:
+        out = out.unionByName(more)
+    return out

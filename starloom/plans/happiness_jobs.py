@@ -74,6 +74,11 @@ def happiness_harmonize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonized(spark, tables_dir)
 
 
+def happiness_factor_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each explanatory factor goes with the happiness score in each survey year."""
+    return happiness.factor_correlation(frames(spark, tables_dir))
+
+
 def happiness_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-year rank of each country's score, highest first, ties shared."""
     return happiness.ranked(harmonized(spark, tables_dir)).select("country", "year", "score", "rank")

@@ -107,7 +107,24 @@ SELECT regional_indicator AS region, CAST(count(*) AS BIGINT) AS countries, avg(
   min(score) AS min_score, max(score) AS max_score
 FROM per_country GROUP BY regional_indicator"""
 
+def _correlation(year: int, factor: str, column: str, score: str) -> str:
+    return f"""SELECT CAST({year} AS INTEGER) AS year, '{factor}' AS factor, CAST(count(*) AS BIGINT) AS countries,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM (SELECT DISTINCT *, {column} AS x, {score} AS y FROM happiness_{year})
+WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)"""
+
+
+_SHARED_FACTORS = (
+    "social_support", "healthy_life_expectancy", "freedom_to_make_life_choices", "generosity", "perceptions_of_corruption",
+)
+
+FACTOR_CORRELATION = "\nUNION ALL\n".join(
+    [_correlation(2019, "gdp", "gdp_per_capita", "score"), _correlation(2020, "gdp", "logged_gdp_per_capita", "ladder_score")]
+    + [_correlation(year, f, f, score) for year, score in ((2019, "score"), (2020, "ladder_score")) for f in _SHARED_FACTORS]
+)
+
 BY_QUERY: dict[str, str] = {
+    "happiness_factor_correlation": FACTOR_CORRELATION,
     "happiness_region_summary": REGION_SUMMARY,
     "happiness_ingest": ROWS_PER_YEAR,
     "schema_by_source": COLUMNS_BY_YEAR,

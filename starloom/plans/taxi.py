@@ -566,3 +566,22 @@ def route_summary(trips: DataFrame) -> DataFrame:
         F.avg("trip_duration_minutes").alias("avg_minutes"),
         F.avg("fare_amount").alias("avg_fare"),
     )
+
+
+def rejected(raw: DataFrame) -> DataFrame:
+    """The trips that cleaning removes, unchanged, each with the first ``rule`` it fails."""
+    rule = F.coalesce(*[F.when(~F.coalesce(keep, F.lit(False)), F.lit(name)) for name, keep in cleaning_rules(raw)])
+    return raw.withColumn("rule", rule).filter("rule is not null")
+
+
+def revenue_report(trips: DataFrame) -> DataFrame:
+    """Trips and money per month and provider, with subtotals per month and overall, from one pass."""
+    keyed = trips.withColumn("month", F.trunc("pickup_datetime", "month"))
+    amounts = {"fares": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount", "total": "total_amount"}
+    groups = keyed.groupingSets([["month", "vendor_id"], ["month"], []], "month", "vendor_id").agg(
+        F.grouping_id().alias("id"),
+        F.count(F.lit(1)).alias("trips"),
+        *[F.sum(column).alias(name) for name, column in amounts.items()],
+    )
+    level = F.when(F.col("id") == 0, "provider").when(F.col("id") == 1, "month").otherwise("all")
+    return groups.select(level.alias("level"), "month", "vendor_id", "trips", *amounts)

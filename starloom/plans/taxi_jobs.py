@@ -167,6 +167,17 @@ LANDED_TRIPS_SCHEMA = (
 )
 
 
+def star_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> taxi.Star:
+    """Run the staged star load on a landed CSV folder.
+
+    Columns are matched by header name, and quoted fields may hold line breaks.
+    """
+    text = read_csv(spark, csv_path, multiline=True)
+    declared = spark.createDataFrame([], LANDED_TRIPS_SCHEMA).schema
+    landed = text.select(*[F.col(f.name).cast(f.dataType) for f in declared])
+    return taxi.run_star(landed, out_dir or new_run_dir(spark, "taxi_csv_star"), spread_key=taxi.ORDER)
+
+
 def read_landed_trips(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a headered trip CSV folder with the declared schema; empty text is null."""
     return read_csv(spark, csv_path, schema=LANDED_TRIPS_SCHEMA)
@@ -301,9 +312,21 @@ def taxi_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(transformed_trips(spark, tables_dir))
 
 
+def taxi_rejected_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the trips that cleaning removes, each with the first rule it fails."""
+    out = f"{out_dir or new_run_dir(spark, 'taxi_rejected')}/rejected_trips"
+    taxi.rejected(landed_trips(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- reports
 
 
+def taxi_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fares, tips, tolls and totals per provider, with subtotals per month and overall."""
+    return taxi.revenue_report(transformed_trips(spark, tables_dir))
+
+
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before, after and removed at each cleaning rule, first failing rule only."""
     return taxi.cleaning_funnel(raw_trips(spark, tables_dir))

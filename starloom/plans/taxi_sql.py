@@ -348,6 +348,16 @@ SELECT date_trunc('hour', pickup_datetime) AS window_start, CAST(count(*) AS BIG
   sum(fare_amount) AS total_fare
 FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
 
+REJECTED_TRIPS = f"""SELECT * FROM (SELECT *, CASE WHEN NOT ({_RULE_NULLS}) THEN 'nulls' WHEN NOT {_RULE_FARE} THEN 'fare'
+  WHEN NOT {_RULE_DISTANCE} THEN 'distance' END AS rule FROM taxi_trips) WHERE rule IS NOT NULL"""
+
+REVENUE_REPORT = f"""WITH {TRANSFORMED_TRIPS_CTE},
+t AS (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month FROM trips)
+SELECT CASE grouping(month, vendor_id) WHEN 0 THEN 'provider' WHEN 1 THEN 'month' ELSE 'all' END AS level, month, vendor_id,
+  CAST(count(*) AS BIGINT) AS trips, sum(fare_amount) AS fares, sum(tip_amount) AS tips, sum(tolls_amount) AS tolls,
+  sum(total_amount) AS total
+FROM t GROUP BY GROUPING SETS ((month, vendor_id), (month), ())"""
+
 _TEXT_COLUMNS = (
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
     "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra",
@@ -371,6 +381,9 @@ def _profile_row(c: str) -> str:
 COLUMN_PROFILE = "\nUNION ALL\n".join(_profile_row(c) for c in _TEXT_COLUMNS)
 
 BY_QUERY: dict[str, str] = {
+    "taxi_rejected_trips": REJECTED_TRIPS,
+    "taxi_revenue_report": REVENUE_REPORT,
+    "taxi_csv_star_load": STAR_JOINED,
     "taxi_column_profile": COLUMN_PROFILE,
     "taxi_ingest": RAW_TRIPS,
     "taxi_clean": CLEAN_TRIPS,
