@@ -31,6 +31,8 @@ class WordIds(dict):
 
     The vocabulary never joins tokens across blanks, nor a letter and a
     following full stop or comma, so a text's ids are its words' ids in order.
+    It ignores case except in control tokens such as ``<|endoftext|>``, so only
+    texts without them are lower-cased to share cached words.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,7 +54,7 @@ class WordIds(dict):
     def encode(self, text: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 @lru_cache(maxsize=1)
@@ -69,7 +71,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
         for batch in batches:
             rows = []
             for key, doc, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
-                ids = ids_of.encode((text.as_py() or "").encode().lower()) + end
+                ids = ids_of.encode((text.as_py() or "").encode()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row = (key, doc, k, at // 4, len(part) // 4, zlib.crc32(part))
