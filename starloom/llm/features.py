@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import LOWER, Texts, find_words, hash_words, mix, text_chunks
+from starloom.llm.words import LOWER, Texts, Words, find_words, hash_words, mix, text_chunks
 
 BITS = 18
 
@@ -18,13 +18,24 @@ PLAIN = LOWER.copy()
 PLAIN[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
 
 
-def indicators(texts: Texts, trigrams: bool = True, pairs: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct feature numbers of each text, concatenated, with their bounds by text."""
+def indicators(
+    texts: Texts, trigrams: bool = True, pairs: bool = True, stems: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct feature numbers of each text, concatenated, with their bounds by text.
+
+    ``stems`` are lengths in bytes: longer words also count by their first so
+    many bytes, which inflected forms of a word share.
+    """
     plain = Texts(texts.first, PLAIN[texts.data], texts.offsets)
     words = find_words(plain)
     hashes = hash_words(plain.data, words)
     owner = words.owner
     owners, found = [owner], [hashes]
+    for size in stems:
+        longer = words.ends - words.starts > size
+        starts = words.starts[longer]
+        owners.append(owner[longer])
+        found.append(hash_words(plain.data, Words(starts, starts + size, words.bounds)))
     if pairs and len(hashes) > 1:
         same = owner[1:] == owner[:-1]
         owners.append(owner[1:][same])

@@ -2,6 +2,7 @@
 
 One weight per word is shared by all thresholds: the probability that a text's
 grade is above ``k`` is a logistic of its weighted words minus threshold ``k``.
+Words also count by their stems, so that an insult is known in forms not seen before.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starloom.llm.features import BITS, indicators, sample, sums
 from starloom.llm.words import text_chunks
 
 SAMPLE_ROWS = 12_000
-WORDS_ONLY = {"trigrams": False, "pairs": False}
+WORDS_AND_STEMS = {"trigrams": False, "pairs": False, "stems": (4, 5, 6)}
 
 
 @dataclass
@@ -34,6 +35,19 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: int = 5, deviations: float = 5.0) -> np.ndarray:
+    """Which features occur in ``least`` examples or more and go with toxic or clean ones beyond chance.
+
+    Chance is stated in standard deviations of the number of toxic examples among them.
+    """
+    share = toxic.mean() if len(toxic) else 0.0
+    features = np.concatenate([*rows, np.zeros(0, dtype=np.int64)]).astype(np.int64)
+    owner = np.repeat(np.arange(len(rows)), np.array([len(r) for r in rows], dtype=np.int64))
+    seen = np.bincount(features, minlength=1 << BITS)
+    surplus = np.bincount(features, toxic[owner].astype(float), minlength=1 << BITS) - seen * share
+    return (seen >= least) & (np.abs(surplus) > deviations * np.sqrt(seen * share * (1 - share)))
+
+
 def grade_by_markers(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Grades 0 (clean), 1 and 2 for examples that are only marked as toxic or not.
 
@@ -50,7 +64,7 @@ def grade_by_markers(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (found > np.median(found[toxic])), 0)
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, ridge: float = 1e-3) -> OrdinalModel:
+def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, ridge: float = 1e-5) -> OrdinalModel:
     """Penalised maximum likelihood of the cumulative-link model; grades are 0..K.
 
     Gradient steps with momentum, scaled by each word's curvature, so that a rare
@@ -87,12 +101,14 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, rid
 
 
 def fit(labelled: DataFrame, label: str, graded: bool = True, limit: int = SAMPLE_ROWS) -> OrdinalModel:
-    """Fit on about ``limit`` rows of (text, label).
+    """Fit on about ``limit`` rows of (text, label), over the features that tell toxic texts from clean ones.
 
     With ``graded=False`` the label only marks toxic texts, and
     ``grade_by_markers`` derives the grades. Rows with a null label are left out.
     """
-    rows, labels = sample(labelled, label, limit, **WORDS_ONLY)
+    rows, labels = sample(labelled, label, limit, **WORDS_AND_STEMS)
+    telling = telling_features(rows, labels > 0)
+    rows = [r[telling[r]] for r in rows]
     return fit_grades(rows, labels if graded else grade_by_markers(rows, labels > 0))
 
 
@@ -107,7 +123,7 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = [shared.value.above(*indicators(c, **WORDS_ONLY)) for c in text_chunks(batch.column(at))]
+            above = [shared.value.above(*indicators(c, **WORDS_AND_STEMS)) for c in text_chunks(batch.column(at))]
             above = np.concatenate(above) if above else np.zeros((0, 1))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(above.sum(1)), pa.array((above > 0.5).sum(1).astype(np.int32))],

@@ -51,9 +51,10 @@ def test_quality_of_unseen_texts(spark, odd_docs, no_docs):
 
 
 def test_severity_is_ordered(spark, odd_docs, no_docs):
-    # Made-up marker words stand for insults.
+    # Made-up stems stand for insults; their endings vary, so most full forms are new to the model.
     def row(grade):
-        words = prose("aa", 30).split() + [f"grrr{rng.randrange(4)}" for _ in range(3 * grade)]
+        stems = rng.sample(["grrr", "pfff", "zonk", "blar", "quax", "vrum"], 3 * grade)
+        words = prose("aa", 30).split() + [stem + prose("cc", 1) for stem in stems]
         return " ".join(rng.sample(words, len(words))), grade
 
     model = severity.fit(spark.createDataFrame([row(i % 3) for i in range(300)], "text string, grade int"), "grade")
