@@ -44,6 +44,16 @@ def test_plan_equals_best_fit_document_by_document(seed):
         assert end <= capacity
 
 
+def test_cached_words_give_the_tokens_of_the_whole_text():
+    words = packing.WordIds(TOKENIZER)
+    parts = ["Bridge", "b", "É", "İ", "Σ", ".", ",", "'LL", "n't", " ", "\n", "\x1c", "\xa0", "\u2028", "\u0301", "23", "中", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 8)))
+        whole = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(words.encode(text.encode())).cast("I")) == whole, text
+
+
 def test_packed_tokens_are_the_tokenizers(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer
 
