@@ -58,7 +58,7 @@ def harmonize(frames: dict) -> DataFrame:
 
     Names are trimmed (case and inner spaces kept) and rows left without a
     name are dropped; of several rows for a country-year the highest score is
-    kept, null lowest.
+    kept, null lowest. Scores may be text, as landed; text that is no number, or NaN, is null.
     """
     parts = None
     for year, df in frames.items():
@@ -67,7 +67,7 @@ def harmonize(frames: dict) -> DataFrame:
         part = df.select(
             strip_ws(name, UNICODE_WHITESPACE).alias("country"),
             F.lit(year).cast("int").alias("year"),
-            F.col(score).cast("double").alias("score"),
+            F.nanvl(F.col(score).try_cast("double"), F.lit(None)).alias("score"),
         )
         parts = part if parts is None else parts.unionByName(part)
     named = parts.filter(F.col("country").isNotNull() & (F.col("country") != ""))

@@ -103,6 +103,13 @@ def test_normalize_is_null_when_all_scores_tie(spark):
     assert [r.score_norm for r in happiness.normalized(happiness.harmonize(frames)).collect()] == [None, None]
 
 
+def test_landed_text_scores_are_numbers_or_null(spark):
+    # Made-up survey as a CSV export would land it: scores as text, with missing-value tokens.
+    landed = spark.createDataFrame([("Oslo", "7.5"), ("Bern", "NA"), ("Rome", "NaN"), ("Riga", ""), ("Kiel", " 6.25 ")], "country string, score string")
+    got = {r.country: r.score for r in happiness.harmonize({2019: landed}).collect()}
+    assert got == {"Oslo": 7.5, "Bern": None, "Rome": None, "Riga": None, "Kiel": 6.25}
+
+
 def test_names_lose_unicode_white_space(spark):
     # made-up names padded with no-break, ideographic and thin spaces
     frames = {2019: spark.createDataFrame([("\u00a0Oslo\u3000", 7.0), ("Oslo\u2009", 6.0), ("\x1cBern", 5.0)],
