@@ -201,7 +201,7 @@ def _missing_links(members: DataFrame, classes: DataFrame, roots: DataFrame, doc
         "set_key", "root", "band", "part",
         F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
     )
-    full = _full_sets(wanted, sets, classes, docs).join(classes.select("set_key", "signature"), "set_key")
+    full = _full_sets(wanted, sets, classes, docs).join(classes.select("set_key", "signature", "bands"), "set_key")
     groups = buckets_for(members.sparkSession, rows, 2000)
     grouped = dealt.join(full, "set_key").groupBy(F.pmod("block", F.lit(groups)).alias("group"))
     return grouped.applyInPandas(_links_in_blocks, "a long, b long").distinct()
@@ -215,6 +215,7 @@ def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
     size = np.array([len(s) for s in sets])
     signature = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+    buckets = np.array(rows["bands"].tolist(), dtype=np.int64).reshape(-1, BANDS)
     edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True]))) if len(rows) else [0]
     links = []
     for start, end in zip(edges[:-1], edges[1:]):
@@ -227,9 +228,8 @@ def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
                 wanted &= part[later] != part[i]
             later = later[wanted]
             if len(later):
-                same = signature[later] == signature[i]
                 # Each pair is compared in the first bucket that both share.
-                first = same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band[i]
+                first = (buckets[later] == buckets[i]).argmax(1) == band[i]
                 later = later[first & may_be_similar(signature[later], signature[i])]
             for j in later:
                 if root[j] != root[i] and similar(sets[i], sets[j]):

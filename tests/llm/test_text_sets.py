@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from starloom.llm import components, licenses, neardup
@@ -56,6 +58,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_bucket_members_are_compared_where_their_keys_first_agree():
+    # In band 0 the signatures agree although the bucket keys differ.
+    shared = np.arange(100, dtype=np.uint64).tobytes()
+    bands = [np.arange(neardup.BANDS) + 1000 * k for k in (0, 1)]
+    bands[1][3:] = bands[0][3:]
+    rows = pd.DataFrame({
+        "block": [5, 5], "root": [1, 2], "band": [3, 3], "part": [0, 0], "set_key": [1, 2], "shingles": [shared] * 2,
+        "signature": [bytes(neardup.BANDS * neardup.ROWS)] * 2, "bands": bands,
+    })
+    assert neardup._links_in_blocks(rows).values.tolist() == [[1, 2]]
+    assert neardup._links_in_blocks(rows.assign(band=4)).empty
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = neardup.near_duplicates(odd_docs).collect()
     assert len(rows) == 10
