@@ -6,10 +6,10 @@ its counts; the estimates of all depths are mixed with the weights that context-
 weighting gives them. Texts are read in a plain form: words in lower case, one
 space after each, then an end mark.
 
-Context counts cover every training text and are summed by Spark. The finished
-tree is shared as a hash table of fixed size. If a corpus has more contexts than
-slots, the most frequent ones stay and the others end at their parent, so
-probabilities still add up to one.
+Context counts cover every training text and are summed by Spark. The prices of
+the most frequent bytes after their contexts are looked up in a shared table of
+bounded size; the others are worked out from the same counts and joined, so no
+learned context is lost however many there are.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.stored import keep
-from starloom.llm.words import LOWER, Texts, find_words, mix, text_chunks
+from starloom.llm.words import LOWER, Texts, find_words, text_chunks
 
 DEPTH = 5
 SPACE, END = 0x20, 0x0A
-SLOT_BITS = 23
+SHARED_GRAMS = 1 << 21
+GRAMS_PER_TASK = 500_000
 MEMO_BITS = 20
-# A context joins the shared tree once it was seen this often; rarer ones end at their parent.
+# A context joins the tree once it was seen this often; rarer ones end at their parent.
 LEAST_COUNT = 2
 
 
@@ -131,115 +132,181 @@ def prefix(symbol: np.ndarray, decided: int) -> np.ndarray:
     return np.uint64(1 << decided) | (symbol >> np.uint64(8 - decided))
 
 
-def parents(level: Level, depth: int) -> Level:
-    """The decisions of contexts shortened to ``depth`` bytes, weighted against their children."""
-    short = level.node & np.uint64((1 << (8 * (depth + 1))) - 1)
-    node, at = np.unique(short, return_inverse=True)
-    zeros, ones, below = (
-        np.bincount(at, v, minlength=len(node)) for v in (level.zeros, level.ones, level.log_weighted)
-    )
+def shortened(level: Level, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Decisions of contexts cut to ``depth`` bytes: node, zeros, ones and the log weight of their children."""
+    node, at = np.unique(level.node & kept_bytes(depth), return_inverse=True)
+    return node, *(np.bincount(at, v, minlength=len(node)) for v in (level.zeros, level.ones, level.log_weighted))
+
+
+def kept_bytes(depth: int) -> np.uint64:
+    """Mask of a decision and its nearest ``depth`` context bytes."""
+    return np.uint64((1 << (8 * (depth + 1))) - 1)
+
+
+def weighted(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Level:
+    """Decisions weighted against their children."""
     own = log_estimate(zeros, ones)
-    weighted = np.logaddexp(own, below) - np.log(2)
-    return Level(node, zeros, ones, weighted, np.exp(own - np.log(2) - weighted))
+    both = np.logaddexp(own, below) - np.log(2)
+    return Level(node, zeros, ones, both, np.exp(own - np.log(2) - both))
+
+
+def far_levels(grams: np.ndarray, counts: np.ndarray) -> dict[int, Level]:
+    """Decisions of all depths from ``DEPTH`` down to 2, learned from every gram that shares its nearest two bytes."""
+    levels = {DEPTH: deepest(grams, counts)}
+    for depth in range(DEPTH - 1, 1, -1):
+        levels[depth] = weighted(*shortened(levels[depth + 1], depth))
+    return levels
 
 
-def slots(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place of a decision in the shared table, and the tag that tells it from others there."""
-    h = mix(node * np.uint64(8) + np.uint64(depth + 1))
-    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (h & np.uint64(255)).astype(np.uint32)
+def mixed(grams: np.ndarray, levels: dict[int, Level], chances: np.ndarray | None = None) -> np.ndarray:
+    """Chance of a one in each gram's eight decisions, mixed from the deepest of ``levels`` to the shallowest.
+
+    ``chances`` are those of still deeper contexts; NaN stands where no context is known.
+    """
+    context, symbol = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
+    chances = np.full((len(grams), 8), np.nan) if chances is None else chances.copy()
+    for depth, level in levels.items():
+        seen = level.zeros + level.ones
+        often = seen >= LEAST_COUNT
+        nodes, stops, ones = level.node[often], level.stop[often], ((level.ones + 0.5) / (seen + 1))[often]
+        if not len(nodes):
+            continue
+        for decided in range(8):
+            node = (context | prefix(symbol, decided)) & kept_bytes(depth)
+            at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+            deeper = chances[:, decided]
+            mix = np.where(np.isnan(deeper), ones[at], stops[at] * ones[at] + (1 - stops[at]) * deeper)
+            chances[:, decided] = np.where(nodes[at] == node, mix, deeper)
+    return chances
+
+
+def log10_chance(grams: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log probability of each packed byte from the chances of its decisions; unknown ones are even."""
+    bits = (grams[:, None] >> np.arange(7, -1, -1, dtype=np.uint64)) & np.uint64(1)
+    chances = np.where(np.isnan(chances), 0.5, chances)
+    return np.log10(np.where(bits == 1, chances, 1 - chances)).sum(1)
+
+
+@dataclass
+class Tree:
+    """All counts (gram, n), the levels of depth 1 and 0, and the prices of the most frequent grams in their order."""
+
+    counts: DataFrame
+    rows: int
+    near: dict[int, Level]
+    shared: np.ndarray
+    prices: np.ndarray
 
 
-def packed_entries(level: Level, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot, seen count and entry (tag, chance of a one, chance to stop at this depth) of every decision."""
-    seen = level.zeros + level.ones
-    place, tag = slots(level.node, depth)
-    one = np.clip((level.ones + 0.5) / (seen + 1) * 4096, 1, 4095).astype(np.uint32)
-    stop = np.clip(level.stop * 4095, 0, 4095).astype(np.uint32)
-    entry = (tag << np.uint32(24)) | (one << np.uint32(12)) | stop
-    often = seen >= LEAST_COUNT
-    return place[often], seen[often].astype(np.int64), entry[often]
+def by_nearest_bytes(grams: DataFrame, rows: int) -> DataFrame:
+    """Bring grams together whose contexts share the nearest two bytes."""
+    tasks = max(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // GRAMS_PER_TASK + 1)
+    return grams.repartition(tasks, F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF)))
 
 
-def fit(texts: DataFrame) -> np.ndarray:
-    """The shared tree learned from all rows of ``texts``; null texts count as empty."""
-    grams, _ = keep(count_contexts(texts), "contexts")
+def gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns of all batches; the first holds grams."""
+    held = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches if len(b)]
+    columns = [np.concatenate(side) for side in zip(*held)]
+    return [columns[0].view(np.uint64), *columns[1:]] if columns else []
+
+
+def fit(texts: DataFrame) -> Tree:
+    """The tree learned from all rows of ``texts``; null texts count as empty."""
+    counts, rows = keep(count_contexts(texts), "contexts")
+    # Grams by the size class of their count, most frequent first, as long as they fit the shared table.
+    size = F.floor(F.log2("n") * 8).cast("int")
+    least, total = 1 << 30, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("size")).collect():
+        total += row["grams"]
+        if total > SHARED_GRAMS:
+            break
+        least = row["size"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if len(b)]
-        if not held:
+        columns = gathered(batches)
+        if not columns:
             return
-        level = deepest(*(np.concatenate(side) for side in zip(*held)))
-        for depth in range(DEPTH, 1, -1):
-            if depth < DEPTH:
-                level = parents(level, depth)
-            place, seen, entry = packed_entries(level, depth)
-            none = pa.nulls(len(place), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(place), pa.array(seen), pa.array(entry.astype(np.int64)), none, none, none], names=names
+        grams, n, frequent = columns
+        levels = far_levels(grams, n)
+        # The two lowest depths gather contexts of several tasks.
+        node, *sums = shortened(levels[2], 1)
+        none = pa.nulls(len(node), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, sums), none], names=names)
+        grams = grams[frequent]
+        for at in range(0, len(grams), 100_000):
+            part = grams[at : at + 100_000]
+            chances = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(part) + 1) * 8, pa.int32()), pa.array(mixed(part, levels).ravel())
             )
-        # The two lowest depths gather contexts of several tasks; they get this depth's sums.
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(level.node.view(np.int64)), pa.nulls(len(level.node), pa.int64()),
-             pa.nulls(len(level.node), pa.int64()), pa.array(level.zeros), pa.array(level.ones),
-             pa.array(level.log_weighted)], names=names,
-        )
-
-    names = ["place", "seen", "entry", "zeros", "ones", "log_weighted"]
-    schema = "place long, seen long, entry long, zeros double, ones double, log_weighted double"
-    # Contexts that share their nearest two bytes are built together.
-    near = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    built, _ = keep(grams.repartition(near).mapInArrow(build, schema), "contexts")
-    table = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
-    best = built.where("entry is not null").groupBy("place").agg(F.max_by("entry", "seen").alias("entry")).toArrow()
-    table[best["place"].to_numpy()] = best["entry"].to_numpy().astype(np.uint32)
-    rest = built.where("entry is null").toArrow()
-    level = Level(rest["place"].to_numpy().view(np.uint64), rest["zeros"].to_numpy(), rest["ones"].to_numpy(),
-                  rest["log_weighted"].to_numpy(), np.ones(len(rest)))
-    for depth in (1, 0):
-        level = parents(level, depth)
-        place, _, entry = packed_entries(level, depth)
-        table[place] = entry
-    return table
-
-
-def log10_chance(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log probability of each packed byte after its context."""
-    context, symbol = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
-    total = np.zeros(len(grams))
-    for decided in range(8):
-        chance, known = np.full(len(grams), 0.5), np.zeros(len(grams), dtype=bool)
-        node = context | prefix(symbol, decided)
-        for depth in range(DEPTH, -1, -1):
-            place, tag = slots(node & np.uint64((1 << (8 * (depth + 1))) - 1), depth)
-            entry = table[place]
-            here = (entry != 0) & (entry >> np.uint32(24) == tag)
-            one = ((entry >> np.uint32(12)) & np.uint32(4095)) / 4096
-            stop = np.where(known, (entry & np.uint32(4095)) / 4095, 1.0)
-            chance = np.where(here, stop * one + (1 - stop) * chance, chance)
-            known |= here
-        bit = (symbol >> np.uint64(7 - decided)) & np.uint64(1)
-        total += np.log10(np.where(bit == 1, chance, 1 - chance))
-    return total
+            none = pa.nulls(len(part), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), none, none, none, chances], names=names)
+
+    names = ["gram", "zeros", "ones", "below", "chances"]
+    schema = "gram long, zeros double, ones double, below double, chances array<double>"
+    dealt = by_nearest_bytes(counts.select("gram", "n", (size >= least).alias("frequent")), rows)
+    built, _ = keep(dealt.mapInArrow(build, schema), "contexts")
+    sums = built.where("chances is null").groupBy("gram").agg(*(F.sum(c).alias(c) for c in names[1:4])).orderBy("gram").toArrow()
+    first = weighted(sums["gram"].to_numpy().view(np.uint64), *(sums[c].to_numpy() for c in names[1:4]))
+    near = {1: first, 0: weighted(*shortened(first, 0))}
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column(0).to_numpy().view(np.uint64)
+            chances = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, 8)
+            price = log10_chance(grams, mixed(grams, near, chances))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(price)], names=["gram", "price"])
+
+    shared = built.where("chances is not null").select("gram", "chances").mapInArrow(finish, "gram long, price double").toArrow()
+    grams = shared["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return Tree(counts, rows, near, grams[order], shared["price"].to_numpy()[order])
+
+
+def price(asked: DataFrame, rows: int, tree: Tree) -> DataFrame:
+    """Log10 probability (gram, price) of each of the ``rows`` grams asked for, known to the tree or not."""
+    near = tree.near
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = gathered(batches)
+        if not columns or columns[1].all():
+            return
+        grams, n = columns
+        levels = far_levels(grams[n > 0], n[n > 0]) | near
+        grams = grams[n == 0]
+        for at in range(0, len(grams), 100_000):
+            part = grams[at : at + 100_000]
+            found = log10_chance(part, mixed(part, levels))
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(found)], names=["gram", "price"])
+
+    both = tree.counts.select("gram", "n").unionByName(asked.select("gram", F.lit(0).cast("long").alias("n")))
+    return by_nearest_bytes(both, tree.rows + rows).mapInArrow(run, "gram long, price double")
 
 
 class Scorer:
-    """Scores texts, remembering the price of the bytes and contexts met most recently."""
+    """Scores texts by shared prices, remembering those of the bytes and contexts met most recently."""
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    def __init__(self, shared: np.ndarray, prices: np.ndarray):
+        self.shared, self.shared_prices = shared, prices
         self.keys = np.full(1 << MEMO_BITS, ~np.uint64(0))
         self.prices = np.zeros(1 << MEMO_BITS)
 
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text and the number of bytes coded."""
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Log10 probability of each text's shared grams, the number of bytes coded, and the grams without a shared price."""
         grams, bounds = plain_bytes(texts)
         place = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)).astype(np.int64)
         price = self.prices[place]
         new = np.flatnonzero(self.keys[place] != grams)
         if len(new):
             found, at = np.unique(grams[new], return_inverse=True)
-            own = log10_chance(found, self.table)
+            own = np.full(len(found), np.nan)
+            if len(self.shared):
+                row = np.minimum(np.searchsorted(self.shared, found), len(self.shared) - 1)
+                own = np.where(self.shared[row] == found, self.shared_prices[row], np.nan)
             price[new] = own[at]
             self.keys[place[new]] = grams[new]
             self.prices[place[new]] = price[new]
-        return np.add.reduceat(price, bounds[:-1]), np.diff(bounds)
+        rare = np.isnan(price)
+        before = np.concatenate(([0], np.cumsum(rare)))[bounds]
+        others = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(grams[rare].view(np.int64)))
+        return np.add.reduceat(np.where(rare, 0.0, price), bounds[:-1]), np.diff(bounds), others

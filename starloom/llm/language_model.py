@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import context_tree
-from starloom.llm.stored import keep, uniform
+from starloom.llm.stored import keep, small_or_shuffled, uniform
 from starloom.llm.word_counts import count_words, lower_words
 from starloom.llm.words import text_chunks
 
@@ -25,13 +25,14 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     is its end token alone. Repeated rows get equal scores.
     """
     spark = docs.sparkSession
-    tree = spark.sparkContext.broadcast(context_tree.fit(training))
+    tree = context_tree.fit(training)
+    prices = spark.sparkContext.broadcast((tree.shared, tree.prices))
     known = count_words(training)
     table = spark.sparkContext.broadcast((known.words, known.counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = table.value
-        price = context_tree.Scorer(tree.value)
+        price = context_tree.Scorer(*prices.value)
         for batch in batches:
             for chunk in text_chunks(batch.column(2)):
                 found, bounds = lower_words(chunk)
@@ -45,18 +46,18 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rare = pa.ListArray.from_arrays(
                     pa.array((bounds - seen[bounds]).astype(np.int32)), pa.array(found[~shared].view(np.int64))
                 )
-                score, size = price(chunk)
+                score, size, grams = price(chunk)
                 rows = slice(chunk.first, chunk.first + len(chunk))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], batch.column(1)[rows], pa.array(np.diff(bounds) + 1),
                      pa.array(np.diff(seen[bounds])), pa.array(np.diff(total[bounds])), rare, pa.array(score),
-                     pa.array(-score / math.log10(2) / size)],
-                    names=["row_key", "doc_id", "n_tokens", "shared", "gain", "rare", "score", "bits_per_byte"],
+                     pa.array(size), grams],
+                    names=["row_key", "doc_id", "n_tokens", "shared", "gain", "rare", "price", "n_bytes", "grams"],
                 )
 
     schema = (
-        "row_key long, doc_id long, n_tokens long, shared long, gain double, rare array<long>, score double, "
-        "bits_per_byte double"
+        "row_key long, doc_id long, n_tokens long, shared long, gain double, rare array<long>, price double, "
+        "n_bytes long, grams array<long>"
     )
     keyed = docs.select(uniform("doc_id", "text"), F.col("doc_id").cast("long"), "text")
     scored, _ = keep(keyed.mapInArrow(run, schema), "scores")
@@ -65,13 +66,24 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
         .select("row_key", F.explode("rare").alias("word")).join(known.rare, "word")
         .groupBy(F.col("row_key").alias("of")).agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     )
+    open_grams = scored.where(F.size("grams") > 0).select("row_key", "grams").dropDuplicates(["row_key"]).select(
+        "row_key", F.explode("grams").alias("gram")
+    )
+    asked, n_asked = keep(open_grams.select("gram").distinct(), "contexts")
+    priced, n_priced = keep(context_tree.price(asked, n_asked, tree), "contexts")
+    others = open_grams.join(small_or_shuffled(priced, n_priced), "gram").groupBy(F.col("row_key").alias("priced")).agg(
+        F.sum("price").alias("other_price")
+    )
     floor = math.log10(known.tokens + known.distinct + 1)
     end = math.log10(known.ends + 1)
-    joined = scored.join(rare, scored["row_key"] == rare["of"], "left")
+    joined = scored.join(rare, scored["row_key"] == rare["of"], "left").join(
+        others, scored["row_key"] == others["priced"], "left"
+    )
+    score = F.col("price") + F.coalesce("other_price", F.lit(0.0))
     return joined.select(
         "row_key", "doc_id", "n_tokens",
         (F.col("shared") + F.coalesce("rare_known", F.lit(0)) + int(known.ends > 0)).cast("long").alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"),
         (F.col("gain") + F.coalesce("more", F.lit(0.0)) + end - F.col("n_tokens") * floor).alias("base_score"),
-        "score", "bits_per_byte",
+        score.alias("score"), (-score / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -68,12 +68,13 @@ def test_severity_is_ordered(spark, odd_docs, no_docs):
 
 def test_context_tree_is_a_probability_and_predicts(spark, odd_docs, no_docs):
     train = spark.createDataFrame([(i, prose("cc", 50, longest=6)) for i in range(150)], "doc_id long, text string")
-    table = context_tree.fit(train)
+    tree = context_tree.fit(train)
     (chunk,) = text_chunks(pa.array([prose("cc", 5)]))
     grams, _ = context_tree.plain_bytes(chunk)
     for context in grams[[0, 3, len(grams) - 1]] >> np.uint64(8) << np.uint64(8):
-        chances = 10 ** context_tree.log10_chance(context | np.arange(256, dtype=np.uint64), table)
-        assert abs(chances.sum() - 1) < 1e-9
+        asked = spark.createDataFrame([(int(context) | k,) for k in range(256)], "gram long")
+        chances = [10 ** r["price"] for r in context_tree.price(asked, 256, tree).collect()]
+        assert len(chances) == 256 and abs(sum(chances) - 1) < 1e-9
     held = spark.createDataFrame([(i, prose("cc", 50, longest=6)) for i in range(20)], "doc_id long, text string")
     scored = language_model.score(held, train).toPandas()
     assert (scored["bits_per_byte"] < 1.2).all() and (scored["base_score"] < 0).all()
@@ -82,6 +83,15 @@ def test_context_tree_is_a_probability_and_predicts(spark, odd_docs, no_docs):
     assert language_model.score(no_docs, no_docs).count() == 0
 
 
+def test_contexts_beyond_the_shared_table_count_in_full(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose("cc", 60, longest=6)) for i in range(30)], "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in language_model.score(docs, docs.where("doc_id > 3")).collect()}
+    monkeypatch.setattr(context_tree, "SHARED_GRAMS", 40)
+    assert 0 < len(context_tree.fit(docs).shared) <= 40
+    cut = {r["doc_id"]: r["score"] for r in language_model.score(docs, docs.where("doc_id > 3")).collect()}
+    assert whole.keys() == cut.keys() and all(math.isclose(whole[k], cut[k], rel_tol=1e-9) for k in whole)
+
+
 def test_log_gamma():
     x = np.array([0.5, 1.0, 2.0, 10.5, 1e6])
     assert np.allclose(context_tree.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-10, atol=1e-9)
