@@ -80,6 +80,13 @@ def notices_in(words: np.ndarray, first: int, end: int, found: np.ndarray, templ
     return sorted(chosen, key=lambda r: r[2])
 
 
+def supported(notice: np.ndarray, begin: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which places hold enough fingerprints of their notice within the band; ``notice`` tells texts apart too."""
+    places = notice * (int(np.ptp(begin)) + 2 * BAND + 1) + begin - begin.min()
+    order = np.sort(places)
+    return np.searchsorted(order, places + BAND, side="right") - np.searchsorted(order, places - BAND) >= least
+
+
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per licence notice found: doc_id, license, coverage (share of the notice's words) and its text.
 
@@ -105,6 +112,9 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame
     order = np.argsort(keys, kind="stable")
     keys, owner, offset = keys[order], owner[order], offset[order]
     names = [name for name, _ in notices]
+    # With a quarter of its words changed, a notice keeps a quarter of its fingerprints or more. Long ones are aligned
+    # only where half as many are found, short ones where any is.
+    least = np.maximum(1, np.bincount(owner, minlength=len(notices)) // 8 - 8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,15 +126,19 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame
                 grams, bounds = shingles(hashes, words.bounds, GRAM)
                 left = np.searchsorted(keys, grams)
                 hits = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == grams)
+                if not len(hits):
+                    continue
+                many = np.searchsorted(keys, grams[hits], side="right") - left[hits]
+                row = np.repeat(left[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                hits = np.repeat(hits, many)
                 text = np.searchsorted(bounds, hits, side="right") - 1
+                begin = words.bounds[text] + hits - bounds[text] - offset[row]
+                enough = supported(text * len(names) + owner[row], begin, least[owner[row]])
+                text, found = text[enough], np.stack((owner[row], begin), axis=1)[enough]
                 for k in np.unique(text):
-                    at = hits[text == k]
-                    found = [
-                        (owner[row], words.bounds[k] + hit - bounds[k] - offset[row])
-                        for hit in at for row in range(left[hit], np.searchsorted(keys, grams[hit], side="right"))
-                    ]
+                    own = found[np.searchsorted(text, k) : np.searchsorted(text, k, side="right")]
                     first, end = words.bounds[k], words.bounds[k + 1]
-                    for template, matched, a, b in notices_in(hashes, first, end, np.unique(found, axis=0), templates):
+                    for template, matched, a, b in notices_in(hashes, first, end, np.unique(own, axis=0), templates):
                         a, b = max(a, first), min(b, end - 1)
                         span = words.starts[a] - chunk.offsets[k], words.ends[b] - chunk.offsets[k]
                         whole = chunk.data[words.starts[a] : words.ends[b]].tobytes().decode(errors="replace")

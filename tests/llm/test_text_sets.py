@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from starloom.llm import components, licenses, neardup
+from starloom.llm import components, license_notices, licenses, neardup
 from starloom.llm.words import find_words, hash_words, text_chunks
 
 from .conftest import LINE
@@ -105,3 +105,22 @@ def test_license_notices_are_found_whole_and_in_part(spark, odd_docs, no_docs):
     assert found[1]["coverage"] == 1 and 0.75 <= found[4]["coverage"] < 1
     assert docs[0][1].encode()[found[1]["first_byte"] : found[1]["last_byte"]].decode() == found[1]["notice"]
     assert licenses.scan(odd_docs).count() == licenses.scan(no_docs).count() == 0
+
+
+def test_close_relatives_among_licenses_are_told_apart(spark):
+    grant = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License " \
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        grant.format("program", "General", "2"): "GPL-2.0", grant.format("program", "General", "3"): "GPL-3.0",
+        grant.format("library", "General", "2"): "GPL-2.0", grant.format("library", "Lesser General", "2.1"): "LGPL-2.1",
+        grant.format("program", "Lesser General", "3"): "LGPL-3.0", grant.format("program", "Affero General", "3"): "AGPL-3.0",
+    }
+    # Whole licences, each with one word in fifty replaced.
+    for name, text in license_notices.NOTICES:
+        words = text.split()
+        if len(words) > 100:
+            expected[" ".join(w if k % 50 != 25 else "bridge" for k, w in enumerate(words))] = name
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "AGPL-3.0"} <= set(expected.values())
+    docs = [(i, f"{LINE}\n{text}\n{LINE}") for i, text in enumerate(expected)]
+    found = licenses.scan(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(expected.values()))
