@@ -28,8 +28,8 @@ from starloom.llm.words import LOWER, Texts, find_words, hash_words, mix, shingl
 
 BANDS, ROWS = 40, 6
 PERCENT = 85
-# A signature of 240 minima is off by less than this with a probability of about 1 in 30,000.
-SIGNATURE_SLACK = 0.09
+# Two texts at the threshold differ by more than this in their signatures with a probability below 1e-8, as in the buckets.
+SIGNATURE_SLACK = 0.15
 OWNER_BITS = 10
 BLOCK = 512
 

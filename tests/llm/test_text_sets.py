@@ -1,6 +1,7 @@
 """Words, near duplicates, components and licences against brute force."""
 
 import collections
+import math
 import random
 import re
 
@@ -71,6 +72,15 @@ def test_bucket_members_are_compared_where_their_keys_first_agree():
     assert neardup._links_in_blocks(rows.assign(band=4)).empty
 
 
+def test_signatures_drop_similar_texts_no_more_often_than_buckets_do():
+    n, similarity = neardup.BANDS * neardup.ROWS, neardup.PERCENT / 100
+    equal = similarity + (1 - similarity) / 256
+    agreeing = np.arange(n) < np.arange(n + 1)[:, None]
+    kept = neardup.may_be_similar(agreeing, np.ones(n, dtype=bool))
+    dropped = sum(math.comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in np.flatnonzero(~kept).tolist())
+    assert dropped < (1 - similarity**neardup.ROWS) ** neardup.BANDS
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = neardup.near_duplicates(odd_docs).collect()
     assert len(rows) == 10
