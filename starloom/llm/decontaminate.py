@@ -21,7 +21,8 @@ from starloom.llm.words import LOWER, Texts, find_words, hash_words, mix, text_c
 
 # Share of an item's words that may be edited.
 TOLERANCE = 0.2
-WALKS = 6
+# So many that of items with that share of words replaced at most one in 1,000 is missed.
+WALKS = 40
 STARTS = 6
 SAMPLED = 3
 ITEMS_PER_PASS = 50_000

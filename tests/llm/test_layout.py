@@ -6,9 +6,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from starloom.llm import decontaminate, packing, rules, sharding
+from starloom.llm.words import text_chunks
 
 from .conftest import LINE
 
@@ -120,3 +122,18 @@ def test_benchmark_items_are_found_with_edits(spark, odd_docs, no_docs):
     assert (found[1]["first_word"], found[1]["last_word"]) == (size, size + len(item.split()) - 1)
     assert decontaminate.occurrences(odd_docs, items).count() == decontaminate.occurrences(no_docs, items).count() == 0
     assert decontaminate.occurrences(odd_docs, items.limit(0)).count() == 0
+
+
+def test_items_edited_up_to_the_tolerance_are_found():
+    rng, n, size = random.Random(5), 2000, 40
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(size)] for _ in range(n)]
+    edited = [list(words) for words in items]
+    for words in edited:
+        for k in rng.sample(range(size), int(decontaminate.TOLERANCE * size)):
+            words[k] = f"x{rng.randrange(10**6)}"
+    index, found = decontaminate.index_items(list(range(n)), pa.array([" ".join(w) for w in items])), set()
+    for chunk in text_chunks(pa.array([" ".join(w) for w in edited])):
+        words, bounds, _ = decontaminate.word_hashes(chunk)
+        rows = decontaminate.confirm(index, words, bounds, *decontaminate.candidates(index, words, bounds))
+        found |= {(chunk.first + int(text), int(item)) for text, item in rows[:, :2]}
+    assert sum((k, k) not in found for k in range(n)) <= n / 1000
