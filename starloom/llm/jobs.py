@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    decontaminate, language, language_model, licenses, neardup, packing, quality, rules, severity, sharding,
+    decontaminate, divergence, filter_audit, language, language_model, licenses, neardup, packing, quality, repeats, rules,
+    severity, sharding,
 )
 from starloom.sources.tables import read_table
 
@@ -94,3 +95,20 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and place."""
     return licenses.scan(read_table(spark, tables, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 13 words or more that an earlier one holds."""
+    left = repeats.remove_repeats(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats")
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words differ from the other sources of its language, and which terms set it apart."""
+    return divergence.compare_sources(read_table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five document filters removes per language, in every order they could be applied."""
+    judged = filter_audit.failures(read_table(spark, tables, "documents"))
+    return filter_audit.audit(judged, read_table(spark, tables, "labels"))

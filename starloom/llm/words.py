@@ -139,3 +139,12 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.
         part[position + k >= limit] = 0
         rolled = rolled * np.uint64(0xC2B2AE3D27D4EB4F) + part
     return mix(rolled), out_bounds
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """Copies of ``data[starts[i]:ends[i]]`` as one Arrow array."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])]
+    return pa.Array.from_buffers(kind, len(starts), buffers)
