@@ -45,6 +45,22 @@ def parse_trimmed_timestamp(t) -> Column:
     return F.coalesce(iso, us)
 
 
+# 'DD/MM/YYYY HH:MM:SS' or 'MM/DD/YYYY HH:MM:SS' on a 24-hour clock.
+SLASHED_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def parse_slashed_timestamp(t, day_first: bool) -> Column:
+    """Parse trimmed text whose date starts with the day or with the month; null if it is no real time."""
+    t = as_column(t)
+
+    def field(pos, length):
+        return F.substring(t, pos, length).try_cast("int")
+
+    day, month = (field(1, 2), field(4, 2)) if day_first else (field(4, 2), field(1, 2))
+    time = F.try_make_timestamp_ntz(field(7, 4), month, day, field(12, 2), field(15, 2), field(18, 2))
+    return F.when(t.rlike(SLASHED_PATTERN) & (field(18, 2) < 60), time)
+
+
 def parse_timestamp(col) -> Column:
     """Trim and parse text in either accepted layout into TIMESTAMP_NTZ (see above)."""
     return parse_trimmed_timestamp(strip_ws(col))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import gates
-from starloom.plans import covid
+from starloom.plans import covid, covid_refresh
 from starloom.session import new_run_dir
 from starloom.sources.csv import read_csv
-from starloom.sources.tables import read_table, write_parquet
+from starloom.sources.tables import read_table, write_and_reload, write_parquet
 
 log = logging.getLogger("starloom")
 
@@ -72,10 +73,9 @@ def covid_dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/dim_date")
 
 
-def covid_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write dim_country, dim_date, then the country-day fact; return the fact."""
-    out = out_dir or new_run_dir(spark, "covid_star")
-    df = covid.check_columns(daily(spark, tables_dir))
+def write_star(df: DataFrame, out: str) -> DataFrame:
+    """Write dim_country, dim_date, then the country-day fact of a daily table; return the fact."""
+    spark = df.sparkSession
     country_rows = write_parquet(covid.dim_country(df), f"{out}/dim_country")
     date_rows = write_parquet(covid.dim_date(df), f"{out}/dim_date")
     countries = spark.read.parquet(f"{out}/dim_country")
@@ -85,6 +85,20 @@ def covid_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/fact_covid")
 
 
+def covid_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the required columns, then write dim_country, dim_date and the country-day fact; return the fact."""
+    return write_star(covid.check_columns(daily(spark, tables_dir)), out_dir or new_run_dir(spark, "covid_star"))
+
+
+def covid_star_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star once, merge the later delivery into it and return the fact with each row's revision stamp."""
+    star = covid_refresh.Star(spark, out_dir or new_run_dir(spark, "covid_star"))
+    if not star.version:
+        star.load(covid.check_columns(daily(spark, tables_dir)))
+    star.refresh(read_table(spark, tables_dir, "covid_update"))
+    return star.fact()
+
+
 def covid_revision_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the stored table with the newest revision of each country-day merged in."""
     out = f"{out_dir or new_run_dir(spark, 'covid_revisions')}/covid_daily"
@@ -122,5 +136,22 @@ LANDED_DAILY_SCHEMA = (
 
 def read_landed_keys(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read only iso_code and date from landed COVID CSV; the parser skips other columns."""
-    return read_csv(spark, csv_path, schema=LANDED_DAILY_SCHEMA, columns=["iso_code", "date"])
-
+    return read_csv(spark, csv_path, schema=LANDED_DAILY_SCHEMA, columns=["iso_code", "date"], multiline=True)
+
+
+def star_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Check the header of a landed CSV folder, profile its rows, write the star and return the fact.
+
+    Columns are matched by header name. An empty field is null; other text is
+    kept as it is. Text that is no number or date is null.
+    """
+    text = covid.check_columns(read_csv(spark, csv_path, multiline=True))
+    declared = spark.createDataFrame([], LANDED_DAILY_SCHEMA).schema
+    typed = [
+        F.col(f.name).try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in declared
+    ]
+    out = out_dir or new_run_dir(spark, "covid_csv_star")
+    df, _ = write_and_reload(text.select(*[c.alias(f.name) for c, f in zip(typed, declared)]), f"{out}/landed")
+    log.info("covid profile: %s", covid.profile(df).first().asDict())
+    return write_star(df, out)

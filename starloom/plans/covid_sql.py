@@ -65,6 +65,12 @@ FROM (SELECT *, CAST(NULL AS TIMESTAMP) AS revised_at FROM covid_daily
       UNION ALL BY NAME SELECT * FROM covid_update)
 QUALIFY row_number() OVER (PARTITION BY iso_code, "date" ORDER BY revised_at DESC NULLS LAST) = 1"""
 
+# The star over the stored table with all revisions merged in.
+_FACT_WITH_STAMPS = COVID_FACT.replace("r.total_deaths * 100.0 / r.total_cases END AS case_fatality_rate",
+                                       "r.total_deaths * 100.0 / r.total_cases END AS case_fatality_rate, r.revised_at")
+REFRESHED_STAR = f"""WITH merged AS ({REVISION_UPSERT})
+SELECT * FROM ({_FACT_WITH_STAMPS.replace("covid_daily", "merged")})"""
+
 COUNTRY_SUMMARY = f"""WITH {ROLLED_CTE},
 peaks AS (SELECT iso_code, max(new_cases_7d_avg) AS peak FROM rolled GROUP BY iso_code)
 SELECT r.iso_code, CAST(count(*) AS BIGINT) AS days, sum(new_cases) AS cases, sum(new_deaths) AS deaths,
@@ -102,6 +108,7 @@ BY_QUERY: dict[str, str] = {
     "covid_star_load": COVID_FACT,
     "covid_revision_upsert": REVISION_UPSERT,
     "covid_update_stream_merge": REVISION_UPSERT,
+    "covid_star_refresh": REFRESHED_STAR,
     "covid_country_summary": COUNTRY_SUMMARY,
     "covid_continent_daily": CONTINENT_DAILY,
     "covid_weekly_totals": WEEKLY_TOTALS,

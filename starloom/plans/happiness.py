@@ -14,11 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import strip_ws
+from starloom.functions import parse_number, strip_ws
 from starloom.functions.text import UNICODE_WHITESPACE
 from starloom.operators import gates
 from starloom.operators.analytics import min_max_scale, quartile_fences, rank_desc
 from starloom.operators.keys import dimension_sorted, lookup, number_rows
+from starloom.operators.matching import best_of_both, similar_names
 
 log = logging.getLogger("starloom")
 
@@ -58,16 +59,17 @@ def harmonize(frames: dict) -> DataFrame:
 
     Names are trimmed (case and inner spaces kept) and rows left without a
     name are dropped; of several rows for a country-year the highest score is
-    kept, null lowest. Scores may be text, as landed; text that is no number, or NaN, is null.
+    kept, null lowest. Scores may be text, as landed; text that is no finite number, or NaN, is null.
     """
     parts = None
     for year, df in frames.items():
         name = next(c for c in ALIASES["country"] if c in df.columns)
         score = next(c for c in ALIASES["score"] if c in df.columns)
+        text = df.schema[score].dataType.typeName() == "string"
         part = df.select(
             strip_ws(name, UNICODE_WHITESPACE).alias("country"),
             F.lit(year).cast("int").alias("year"),
-            F.nanvl(F.col(score).try_cast("double"), F.lit(None)).alias("score"),
+            (parse_number(score) if text else F.nanvl(F.col(score).cast("double"), F.lit(None))).alias("score"),
         )
         parts = part if parts is None else parts.unionByName(part)
     named = parts.filter(F.col("country").isNotNull() & (F.col("country") != ""))
@@ -141,6 +143,24 @@ def score_change(ranks: DataFrame, first: int = 2019, second: int = 2020) -> Dat
     )
 
 
+def name_matches(harmonized: DataFrame, first: int = 2019, second: int = 2020) -> DataFrame:
+    """Countries found in one year only, matched by similar spelling, with both years' scores.
+
+    Each name is matched once at most, and only if no other pair is as similar.
+    """
+    once = harmonized.groupBy("country").agg(F.count(F.lit(1)).alias("years"), F.first("year").alias("year"), F.first("score").alias("score"))
+    left, right = (once.where((F.col("years") == 1) & (F.col("year") == year)) for year in (first, second))
+    pairs = best_of_both(similar_names(left, right, "country"))
+    scores = [
+        side.select(F.col("country").alias(name), F.col("score").alias(f"score_{year}"))
+        for side, name, year in ((left, "left_name", first), (right, "right_name", second))
+    ]
+    return pairs.join(scores[0], "left_name").join(scores[1], "right_name").select(
+        F.col("left_name").alias(f"country_{first}"), F.col("right_name").alias(f"country_{second}"), "similarity",
+        f"score_{first}", f"score_{second}",
+    )
+
+
 def top_countries(ranks: DataFrame, n: int = TOP_N) -> DataFrame:
     """Rank n and better: every country tied at the cutoff is kept."""
     return ranks.filter(F.col("rank") <= n)

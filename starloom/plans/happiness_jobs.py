@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators import gates
 from starloom.plans import happiness
 from starloom.session import new_run_dir
-from starloom.sources.csv import read_keyed
+from starloom.sources.csv import read_csv, read_keyed
 from starloom.sources.tables import read_table, table_path, write_parquet
 
 log = logging.getLogger("starloom")
@@ -110,10 +110,9 @@ def happiness_dim_year(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/dim_year")
 
 
-def happiness_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate key columns, write dim_country, dim_year, then fact_happiness."""
-    out = out_dir or new_run_dir(spark, "happiness_star")
-    h = harmonized(spark, tables_dir)
+def write_star(h: DataFrame, out: str) -> DataFrame:
+    """Write dim_country, dim_year, then fact_happiness of harmonised rows; return the fact."""
+    spark = h.sparkSession
     country_rows = write_parquet(happiness.dim_country(h), f"{out}/dim_country")
     year_rows = write_parquet(happiness.dim_year(h), f"{out}/dim_year")
     countries = spark.read.parquet(f"{out}/dim_country")
@@ -123,11 +122,33 @@ def happiness_star_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/fact_happiness")
 
 
+def happiness_star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate key columns, write dim_country, dim_year, then fact_happiness."""
+    return write_star(harmonized(spark, tables_dir), out_dir or new_run_dir(spark, "happiness_star"))
+
+
+def star_from_csv(spark: SparkSession, csv_paths: dict, out_dir: str | None = None) -> DataFrame:
+    """Run the star load on each year's landed CSV folder, given as ``{year: path}``.
+
+    Columns are matched by header name. Years with too few records fail, all
+    named together. A score that is no finite number is null; names stay text.
+    """
+    landed = {year: read_csv(spark, path, multiline=True) for year, path in csv_paths.items()}
+    happiness.ingest_counts(landed)
+    happiness.check_key_columns(spark, landed)
+    return write_star(happiness.harmonize(landed), out_dir or new_run_dir(spark, "happiness_csv_star"))
+
+
 def happiness_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and rank changes from 2019 to 2020 for countries ranked in both."""
     return happiness.score_change(happiness.ranked(harmonized(spark, tables_dir)))
 
 
+def happiness_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries spelled differently in the two survey years, matched by similarity, with their scores."""
+    return happiness.name_matches(harmonized(spark, tables_dir))
+
+
 def happiness_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten happiest countries of each year, ties at the cutoff kept."""
     ranks = happiness.ranked(harmonized(spark, tables_dir)).select("country", "year", "score", "rank")

@@ -67,6 +67,21 @@ SELECT a.country, a.score AS score_2019, b.score AS score_2020, b.score - a.scor
   a.rank AS rank_2019, b.rank AS rank_2020, CAST(a.rank - b.rank AS INTEGER) AS rank_change
 FROM ranked a JOIN ranked b ON a.country = b.country AND a.year = 2019 AND b.year = 2020"""
 
+NAME_MATCHES = f"""WITH {HARMONIZED_CTE},
+once AS (SELECT country, any_value(year) AS year, any_value(score) AS score FROM harmonized GROUP BY country HAVING count(*) = 1),
+pairs AS (
+  SELECT a.country AS country_2019, b.country AS country_2020,
+    1 - levenshtein(lower(a.country), lower(b.country)) / greatest(length(a.country), length(b.country)) AS similarity,
+    a.score AS score_2019, b.score AS score_2020
+  FROM once a JOIN once b ON a.year = 2019 AND b.year = 2020),
+ranked_pairs AS (
+  SELECT *, max(similarity) OVER l AS best_l, max(similarity) OVER r AS best_r FROM pairs
+  WINDOW l AS (PARTITION BY country_2019), r AS (PARTITION BY country_2020)),
+best AS (SELECT *, count(*) FILTER (WHERE similarity = best_l) OVER (PARTITION BY country_2019) AS ties_l,
+           count(*) FILTER (WHERE similarity = best_r) OVER (PARTITION BY country_2020) AS ties_r FROM ranked_pairs)
+SELECT country_2019, country_2020, similarity, score_2019, score_2020 FROM best
+WHERE similarity >= 0.8 AND similarity = best_l AND similarity = best_r AND ties_l = 1 AND ties_r = 1"""
+
 TOP_COUNTRIES = f"WITH {RANKED_CTE} SELECT * FROM ranked WHERE rank <= 10"
 
 ROWS_PER_YEAR = """SELECT CAST(2019 AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS "rows" FROM happiness_2019
@@ -131,6 +146,7 @@ BY_QUERY: dict[str, str] = {
     "gate_any_of_columns": KEY_COLUMNS_BY_YEAR,
     "csv_scan_by_year": STACKED_BY_YEAR,
     "happiness_harmonize": HARMONIZED,
+    "happiness_name_matches": NAME_MATCHES,
     "happiness_rank": RANKS,
     "happiness_normalize": NORMALIZED_SCORES,
     "happiness_iqr_outliers": IQR_OUTLIERS,

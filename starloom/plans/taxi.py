@@ -578,10 +578,16 @@ def revenue_report(trips: DataFrame) -> DataFrame:
     """Trips and money per month and provider, with subtotals per month and overall, from one pass."""
     keyed = trips.withColumn("month", F.trunc("pickup_datetime", "month"))
     amounts = {"fares": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount", "total": "total_amount"}
-    groups = keyed.groupingSets([["month", "vendor_id"], ["month"], []], "month", "vendor_id").agg(
-        F.grouping_id().alias("id"),
-        F.count(F.lit(1)).alias("trips"),
-        *[F.sum(column).alias(name) for name, column in amounts.items()],
-    )
-    level = F.when(F.col("id") == 0, "provider").when(F.col("id") == 1, "month").otherwise("all")
-    return groups.select(level.alias("level"), "month", "vendor_id", "trips", *amounts)
+    sums = [F.count(F.lit(1)).alias("trips"), *[F.sum(column).alias(name) for name, column in amounts.items()]]
+    per_provider = keyed.groupBy("month", "vendor_id").agg(*sums)
+    ensure_checkpoint_dir(trips.sparkSession)
+    per_provider = per_provider.checkpoint(eager=True)  # few rows; the subtotals are taken from them
+    again = [F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"), *[F.sum(name).alias(name) for name in amounts]]
+    per_month = per_provider.groupBy("month").agg(*again)
+    overall = per_provider.agg(*again)  # one row, also without trips
+    levels = {"provider": per_provider, "month": per_month, "all": overall}
+    out = None
+    for level, df in levels.items():
+        part = df.withColumn("level", F.lit(level))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("level", "month", "vendor_id", "trips", *amounts)

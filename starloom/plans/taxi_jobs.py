@@ -7,6 +7,8 @@ write tables put them in a fresh run folder under the session's shared folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,17 @@ from starloom.functions import (
 )
 from starloom.operators import gates
 from starloom.operators.analytics import approx_quantiles, heavy_hitters, quartile_fences
+from starloom.operators.dates import date_orders, with_slashed_times
 from starloom.operators.filters import in_box, in_range, not_missing, rename_report
 from starloom.operators.keys import keep_first, max_before, number_rows
 from starloom.operators.reports import describe, describe_approx, first_n, row_counts, value_counts
 from starloom.plans import taxi
 from starloom.session import ensure_checkpoint_dir, new_run_dir
-from starloom.sources.csv import read_csv, write_csv
-from starloom.sources.jdbc import read_jdbc, write_jdbc
-from starloom.sources.tables import read_table, spread
+from starloom.sources.csv import read_csv, read_csv_checked, write_csv
+from starloom.sources.jdbc import read_jdbc, replace_tables
+from starloom.sources.tables import read_table, spread, write_and_reload, write_parquet
+
+log = logging.getLogger("starloom")
 
 TABLE = "taxi_trips"
 LATENESS_MINUTES = 180
@@ -124,13 +129,12 @@ def taxi_star_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def export_star_jdbc(star: taxi.Star, url: str, batch_size: int = 1000, **options) -> None:
-    """Replace the three star tables in a database; infinite speeds are stored as null."""
+    """Replace the three star tables in a database, all at once; infinite speeds are stored as null."""
     from starloom.functions import finite_or_null
 
-    write_jdbc(star.dim_time, url, "dim_time", batch_size, **options)
-    write_jdbc(star.dim_payment, url, "dim_payment", batch_size, **options)
     fact = star.fact_trips.withColumn("speed_mph", finite_or_null("speed_mph"))
-    write_jdbc(fact, url, "fact_trips", batch_size, **options)
+    tables = {"dim_time": star.dim_time, "dim_payment": star.dim_payment, "fact_trips": fact}
+    replace_tables(fact.sparkSession, tables, url, batch_size, **options)
 
 
 def taxi_star_database_export(
@@ -180,17 +184,52 @@ def star_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None
 
 def read_landed_trips(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a headered trip CSV folder with the declared schema; empty text is null."""
-    return read_csv(spark, csv_path, schema=LANDED_TRIPS_SCHEMA)
+    return read_csv(spark, csv_path, schema=LANDED_TRIPS_SCHEMA, multiline=True)
 
 
 def read_landed_trips_text(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a trip CSV folder as text, missing-value tokens as null, ``row_id`` as bigint."""
     from starloom.sources.csv import read_csv_strings
 
-    df = read_csv_strings(spark, csv_path)
+    df = read_csv_strings(spark, csv_path, multiline=True)
     return df.withColumn(taxi.ORDER, F.col(taxi.ORDER).try_cast("bigint"))
 
 
+def quarantine_csv(spark: SparkSession, csv_path: str, schema: str, out_dir: str | None = None) -> DataFrame:
+    """Land a trip CSV delivery that may hold broken records: write the good trips and the broken records.
+
+    Returns all records, as written; a broken one has only its ``row_id`` and its text. Give
+    the result to ``no_broken_records`` to refuse a delivery that holds any.
+    """
+    out = out_dir or new_run_dir(spark, "taxi_quarantine")
+    landed, _ = write_and_reload(read_csv_checked(spark, csv_path, schema, keep=[taxi.ORDER]), f"{out}/records")
+    rows = write_parquet(landed.where("broken_record is null").drop("broken_record"), f"{out}/trips")
+    broken = write_parquet(landed.where("broken_record is not null").select(taxi.ORDER, "broken_record"), f"{out}/broken_records")
+    log.info("landed %s trips and set aside %s broken records", rows, broken)
+    return landed
+
+
+def no_broken_records(records: DataFrame) -> DataFrame:
+    """Check that a delivery holds no broken record; fail with their number otherwise."""
+    broken = records.where("broken_record is not null").count()
+    return gates.enforce(
+        records.sparkSession.createDataFrame([("broken records", broken, 0, not broken)], gates.CHECK_SCHEMA)
+    )
+
+
+def pickup_times_in_any_order(trips: DataFrame) -> DataFrame:
+    """Read pickup times from providers that write the day or the month first, without saying which.
+
+    Each provider's own dates decide; providers whose dates allow both are logged, and their times are null.
+    """
+    orders = date_orders(trips, "pickup_datetime", ["VendorID"])
+    undecided = orders.where("day_first is null").select("VendorID").limit(20).collect()
+    if undecided:
+        log.warning("undecided whether the day or the month comes first (20 at most): %s", [r[0] for r in undecided])
+    read = with_slashed_times(trips, orders, "pickup_datetime", ["VendorID"])
+    return read.select(taxi.ORDER, F.col("VendorID").alias("vendor_id"), "day_first", "pickup_datetime")
+
+
 # ---------------------------------------------------------------- row-level operators
 
 

@@ -358,6 +358,36 @@ SELECT CASE grouping(month, vendor_id) WHEN 0 THEN 'provider' WHEN 1 THEN 'month
   sum(total_amount) AS total
 FROM t GROUP BY GROUPING SETS ((month, vendor_id), (month), ())"""
 
+ZONE_HOURLY_BALANCE = f"""WITH {TRANSFORMED_TRIPS_CTE},
+ends AS (
+  SELECT pickup_location_id AS zone, date_trunc('hour', pickup_datetime) AS hour_start, 1 AS pickup FROM trips
+  UNION ALL SELECT dropoff_location_id, date_trunc('hour', dropoff_datetime), 0 FROM trips),
+hours AS (
+  SELECT zone, hour_start, CAST(sum(pickup) AS BIGINT) AS pickups, CAST(sum(1 - pickup) AS BIGINT) AS dropoffs
+  FROM ends WHERE zone IS NOT NULL AND hour_start IS NOT NULL GROUP BY ALL)
+SELECT *, dropoffs - pickups AS balance,
+  CAST(sum(dropoffs - pickups) OVER (PARTITION BY zone ORDER BY hour_start) AS BIGINT) AS running_balance FROM hours"""
+
+# The number under way changes at pickups and ends; every hour that a trip reaches counts from its start.
+TRIPS_UNDER_WAY = f"""WITH {TRANSFORMED_TRIPS_CTE},
+timed AS (SELECT pickup_datetime AS b, least(dropoff_datetime, pickup_datetime + INTERVAL 240 MINUTE) AS e
+          FROM trips WHERE dropoff_datetime > pickup_datetime),
+changes AS (
+  SELECT b AS moment, 1 AS change FROM timed UNION ALL SELECT e, -1 FROM timed
+  UNION ALL SELECT unnest(generate_series(date_trunc('hour', b), e, INTERVAL 1 HOUR)), 0 FROM timed),
+steps AS (SELECT moment, sum(change) AS change FROM changes GROUP BY moment),
+counted AS (SELECT date_trunc('hour', moment) AS hour_start, CAST(sum(change) OVER (ORDER BY moment) AS BIGINT) AS peak_trips, moment AS peak_at FROM steps)
+SELECT * FROM counted WHERE peak_trips > 0
+QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY peak_trips DESC, peak_at) = 1"""
+
+REDELIVERED_TRIPS = f"""WITH {TRANSFORMED_TRIPS_CTE}
+SELECT a.row_id AS first_row_id, b.row_id AS later_row_id,
+  CAST(date_diff('second', a.pickup_datetime, b.pickup_datetime) AS BIGINT) AS seconds_apart,
+  b.fare_amount - a.fare_amount AS fare_change
+FROM trips a JOIN trips b ON a.row_id < b.row_id AND a.vendor_id = b.vendor_id
+  AND a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
+  AND abs(date_diff('microsecond', a.pickup_datetime, b.pickup_datetime)) <= 60000000"""
+
 _TEXT_COLUMNS = (
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
     "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra",
@@ -382,6 +412,9 @@ COLUMN_PROFILE = "\nUNION ALL\n".join(_profile_row(c) for c in _TEXT_COLUMNS)
 
 BY_QUERY: dict[str, str] = {
     "taxi_rejected_trips": REJECTED_TRIPS,
+    "zone_hourly_balance": ZONE_HOURLY_BALANCE,
+    "taxi_trips_under_way": TRIPS_UNDER_WAY,
+    "taxi_redelivered_trips": REDELIVERED_TRIPS,
     "taxi_revenue_report": REVENUE_REPORT,
     "taxi_csv_star_load": STAR_JOINED,
     "taxi_column_profile": COLUMN_PROFILE,

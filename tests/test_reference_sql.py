@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from starloom.plans import covid_jobs, covid_sql, happiness_jobs, happiness_sql, taxi_jobs, taxi_sql
+from starloom.plans import covid_jobs, covid_sql, happiness_jobs, happiness_sql, taxi_jobs, taxi_sql, taxi_traffic
 from starloom.streaming import jobs as stream_jobs
 from tests.compare import differences
 
 SQL = {**taxi_sql.BY_QUERY, **covid_sql.BY_QUERY, **happiness_sql.BY_QUERY}
-MODULES = (taxi_jobs, covid_jobs, happiness_jobs, stream_jobs)
+MODULES = (taxi_jobs, taxi_traffic, covid_jobs, happiness_jobs, stream_jobs)
 
 
 def job(name):
