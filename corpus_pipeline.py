@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate, neardup, packing, quality, rules
+from starloom.llm.features import with_labels
 from starloom.llm.stored import keep, small_or_shuffled, uniform
 from starloom.sources.tables import read_table
 
@@ -20,7 +21,7 @@ from starloom.sources.tables import read_table
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the classifier finds at least as likely good as poor."""
     labels = read_table(spark, tables, "labels").select("doc_id", "quality").dropna()
-    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit(with_labels(docs.select("doc_id", "text"), labels, quality.SAMPLE_ROWS))
     return quality.score(docs, model, column="__good").where("__good >= 0.5").select(*docs.columns)
 
 
@@ -57,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 4096 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

@@ -21,7 +21,7 @@ from starloom.llm.words import LOWER, Texts, find_words, hash_words, mix, text_c
 
 # Share of an item's words that may be edited.
 TOLERANCE = 0.2
-# So many that of items with that share of words replaced at most one in 1,000 is missed.
+# So many that of items with that share of words replaced at most one in 1,000 is missed, and one in 100 with words added or left out.
 WALKS = 40
 STARTS = 6
 SAMPLED = 3
@@ -34,9 +34,12 @@ LETTERS_AND_DIGITS[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 
 _rng = np.random.default_rng(23)
 _SEEDS = mix(np.arange(1, WALKS + 1, dtype=np.uint64)) | np.uint64(1)
-# Run lengths in words, and for each the places of the walk that are compared; a walk never leaves its run.
-_RUNS = {size: np.sort([_rng.choice(np.arange(1, size), min(SAMPLED, size - 1), replace=False)
-                        for _ in range(WALKS)], axis=1) for size in (4, 8, 16, 32)}
+# Run lengths in words, and for each the places of every walk that are compared; a walk never leaves its run.
+# Items too short for a run are found by their first word alone, in one walk.
+_RUNS = {1: np.zeros((1, 0), dtype=np.int64)} | {
+    size: np.sort([_rng.choice(np.arange(1, size), min(SAMPLED, size - 1), replace=False) for _ in range(WALKS)], axis=1)
+    for size in (4, 8, 16, 32)
+}
 
 
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,42 +49,45 @@ def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hash_words(plain.data, words), words.bounds, words.ends - words.starts
 
 
-def signatures(words: np.ndarray, at: np.ndarray, end: np.ndarray, walk: int) -> dict[int, np.ndarray]:
-    """For every run length, a hash of the sampled places of one walk started at each word ``at``.
+def turns_of(words: np.ndarray, walk: int) -> np.ndarray:
+    """For every word 64 random bits, which decide at each step whether a walk on that word moves on."""
+    return mix(words * _SEEDS[walk])
 
-    A random bit of the current word decides whether the walk steps on or
-    stays; past ``end`` it reads nothing.
+
+def signature(words: np.ndarray, turns: np.ndarray, at: np.ndarray, end: np.ndarray, size: int, walk: int) -> np.ndarray:
+    """A hash of the sampled places of one walk through the ``size`` words from each position ``at``.
+
+    Past ``end`` the walk reads nothing.
     """
-    place, out = at.copy(), {}
-    seen = mix(words[at] + np.uint64(walk))
-    values = {size: seen for size in _RUNS}
-    for step in range(1, max(_RUNS)):
-        inside = np.minimum(place, end - 1)
-        bits = mix(words[inside] * _SEEDS[walk]) >> np.uint64(step)
-        place = place + (bits & np.uint64(1)).astype(np.int64)
-        now = None
-        for size, places in _RUNS.items():
-            if step in places[walk]:
-                if now is None:
-                    now = np.where(place < end, words[np.minimum(place, end - 1)], np.uint64(0))
-                values[size] = mix(values[size] * np.uint64(31) + now)
-    for size in _RUNS:
-        out[size] = values[size] + np.uint64(size)
-    return out
+    place, places = at.copy(), _RUNS[size][walk]
+    value, last = mix(words[at] + np.uint64(walk)), end - 1
+    for step in range(1, places.max(initial=0) + 1):
+        place += (turns[np.minimum(place, last)] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
+        if step in places:
+            now = np.where(place < end, words[np.minimum(place, last)], np.uint64(0))
+            value = mix(value * np.uint64(31) + now)
+    return value
 
 
 @dataclass
-class Items:
-    """Benchmark items: ids, words, and an index from signatures to the item and the word a run starts at."""
+class Runs:
+    """The runs of one length: words that start one, and per walk the sorted signatures with item and start."""
 
-    ids: np.ndarray
-    words: list[np.ndarray]
     is_start: np.ndarray
     keys: list[np.ndarray]
     item: list[np.ndarray]
     start: list[np.ndarray]
 
 
+@dataclass
+class Items:
+    """Benchmark items: ids, words, and their runs by length."""
+
+    ids: np.ndarray
+    words: list[np.ndarray]
+    runs: dict[int, Runs]
+
+
 def index_items(ids: list[int], texts: pa.Array) -> Items:
     """Index items by runs from their longest words, which are the rarest; items without words match nothing."""
     words, starts = [], []
@@ -96,40 +102,43 @@ def index_items(ids: list[int], texts: pa.Array) -> Items:
     item = np.repeat(np.arange(len(words)), np.array([len(s) for s in starts], dtype=np.int64))
     start = np.concatenate([*starts, np.zeros(0, dtype=np.int64)]).astype(np.int64)
     at, end = base[item] + start, base[item + 1] if len(item) else item
-    is_start = np.zeros(1 << 20, dtype=bool)
-    is_start[(flat[at] >> np.uint64(44)).astype(np.int64)] = True
-    run = np.full(len(at), 1)
+    longest = np.full(len(at), 1)
     for size in _RUNS:
-        run[end - at >= size] = size
-    keys, items, positions = [], [], []
-    for walk in range(WALKS):
-        found = signatures(flat, at, end, walk) if len(at) else {size: np.zeros(0, np.uint64) for size in _RUNS}
-        key = mix(flat[at] + np.uint64(walk)) + np.uint64(1)
-        for size in _RUNS:
-            key = np.where(run == size, found[size], key)
-        order = np.argsort(key, kind="stable")
-        keys.append(key[order])
-        items.append(item[order])
-        positions.append(start[order])
-    return Items(np.array(ids, dtype=np.int64), words, is_start, keys, items, positions)
+        longest[end - at >= size] = size
+    runs = {}
+    for size in np.unique(longest).tolist():
+        own = np.flatnonzero(longest == size)
+        is_start = np.zeros(1 << 20, dtype=bool)
+        is_start[(flat[at[own]] >> np.uint64(44)).astype(np.int64)] = True
+        runs[size] = Runs(is_start, [], [], [])
+        for walk in range(len(_RUNS[size])):
+            key = signature(flat, turns_of(flat, walk), at[own], end[own], size, walk)
+            order = np.argsort(key, kind="stable")
+            runs[size].keys.append(key[order])
+            runs[size].item.append(item[own][order])
+            runs[size].start.append(start[own][order])
+    return Items(np.array(ids, dtype=np.int64), words, runs)
 
 
 def candidates(items: Items, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (item, word of the chunk where the item would begin) that agree in some walk's sampled places."""
-    at = np.flatnonzero(items.is_start[(words >> np.uint64(44)).astype(np.int64)])
-    if not len(at):
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    end = bounds[np.searchsorted(bounds, at, side="right")]
-    found = []
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    short = (words >> np.uint64(44)).astype(np.int64)
+    places = {size: np.flatnonzero(runs.is_start[short]) for size, runs in items.runs.items()}
+    ends = {size: bounds[np.searchsorted(bounds, at, side="right")] for size, at in places.items()}
     for walk in range(WALKS):
-        own = signatures(words, at, end, walk)
-        for values in (*own.values(), mix(words[at] + np.uint64(walk)) + np.uint64(1)):
-            first = np.searchsorted(items.keys[walk], values, side="left")
-            count = np.searchsorted(items.keys[walk], values, side="right") - first
-            hit = np.flatnonzero(count)
-            rows = np.repeat(first[hit], count[hit]) + ragged(count[hit])
-            begin = np.repeat(at[hit], count[hit]) - items.start[walk][rows]
-            found.append(np.stack((items.item[walk][rows], begin), 1))
+        turns = turns_of(words, walk)
+        for size, at in places.items():
+            runs = items.runs[size]
+            if not len(at) or walk >= len(runs.keys):
+                continue
+            keys, values = runs.keys[walk], signature(words, turns, at, ends[size], size, walk)
+            first = np.searchsorted(keys, values, side="left")
+            hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == values)
+            first = first[hit]
+            count = np.searchsorted(keys, values[hit], side="right") - first
+            rows = np.repeat(first, count) + ragged(count)
+            found.append(np.stack((runs.item[walk][rows], np.repeat(at[hit], count) - runs.start[walk][rows]), 1))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pairs[:, 0], pairs[:, 1]
 

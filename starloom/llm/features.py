@@ -9,9 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.stored import uniform
 from starloom.llm.words import LOWER, Texts, Words, find_words, hash_words, mix, text_chunks
 
 BITS = 18
+# Every byte begins a trigram, so a chunk's features take far more memory than its text.
+CHUNK_BYTES = 1 << 19
 
 # Lower-cased bytes with ASCII punctuation and digits read as blanks, so that "Word," is "word".
 PLAIN = LOWER.copy()
@@ -62,27 +65,38 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The documents that have a label, about ``limit`` of them, chosen by a hash of their id.
+
+    Only the chosen ids and labels travel, never the texts.
+    """
+    total = labels.count()
+    if total > limit:
+        labels = labels.where(uniform("doc_id") < F.lit(int(limit / total * (1 << 63))))
+    return docs.join(F.broadcast(labels), "doc_id")
+
+
 def sample(labelled: DataFrame, label: str, limit: int, **which) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of about ``limit`` labelled rows, drawn at random.
+    """Features and labels of about ``limit`` labelled rows, chosen and ordered by a hash of their text.
 
     ``limit`` bounds what reaches the driver, whatever the size of the table.
+    The rows and their order don't depend on how the table is partitioned.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select("text", F.col(label).cast("int").alias("label"))
+    rows = labelled.where(F.col(label).isNotNull()).select(
+        "text", F.col(label).cast("int").alias("label"), uniform("text").alias("place")
+    )
     total = rows.count()
-    picked = rows.sample(limit / total, seed=11) if total > limit else rows
+    picked = rows.where(F.col("place") < F.lit(int(limit / total * (1 << 63)))) if total > limit else rows
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
+            for chunk in text_chunks(batch.column(0), size=CHUNK_BYTES):
                 found, bounds = indicators(chunk, **which)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32())),
-                        batch.column(1)[chunk.first : chunk.first + len(chunk)],
-                    ],
-                    names=["features", "label"],
-                )
-
-    table = picked.mapInArrow(extract, "features array<int>, label int").toArrow()
+                features = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
+                others = (batch.column(c)[chunk.first : chunk.first + len(chunk)] for c in (1, 2))
+                yield pa.RecordBatch.from_arrays([features, *others], names=["features", "label", "place"])
+
+    table = picked.mapInArrow(extract, "features array<int>, label int, place long").toArrow()
+    table = table.sort_by([("place", "ascending"), ("label", "ascending")])
     found = [np.asarray(f.values) for f in table["features"]]
     return found, table["label"].to_numpy().astype(np.int64)

@@ -11,6 +11,7 @@ from starloom.llm import (
     decontaminate, divergence, filter_audit, language, language_model, licenses, neardup, packing, quality, repeats, rules,
     severity, sharding,
 )
+from starloom.llm.features import with_labels
 from starloom.sources.tables import read_table
 
 
@@ -19,8 +20,8 @@ def _fold(parts: int) -> F.Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def _labelled(docs: DataFrame, spark: SparkSession, tables: str, label: str) -> DataFrame:
-    return docs.join(read_table(spark, tables, "labels").select("doc_id", label).dropna(), "doc_id")
+def _labels(spark: SparkSession, tables: str, label: str) -> DataFrame:
+    return read_table(spark, tables, "labels").select("doc_id", label).dropna()
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +35,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    model = quality.fit(_labelled(docs.where(_fold(3) != 1), spark, tables, "quality"))
+    model = quality.fit(with_labels(docs, _labels(spark, tables, "quality").where(_fold(3) != 1), quality.SAMPLE_ROWS))
     scored = quality.score(docs, model)
     return scored.select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -44,7 +45,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Severity of toxic language in every document: expected grade, median grade and whether it is toxic."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    model = severity.fit(_labelled(docs, spark, tables, "toxic"), "toxic", graded=False)
+    model = severity.fit(with_labels(docs, _labels(spark, tables, "toxic"), severity.SAMPLE_ROWS), "toxic", graded=False)
     scored = severity.score(docs, model)
     return scored.select("doc_id", "severity", "grade", (F.col("grade") > 0).alias("toxic"))
 

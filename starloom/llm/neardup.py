@@ -32,6 +32,8 @@ PERCENT = 85
 SIGNATURE_SLACK = 0.15
 OWNER_BITS = 10
 BLOCK = 512
+# Minima take one pass over a chunk's shingles each, which is fastest while they fit the processor's cache.
+CHUNK_BYTES = 1 << 18
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -64,7 +66,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(2), max_rows=1 << OWNER_BITS):
+            for chunk in text_chunks(batch.column(2), max_rows=1 << OWNER_BITS, size=CHUNK_BYTES):
                 sets, bounds = shingle_sets(chunk)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
@@ -130,7 +132,7 @@ def _full_sets(wanted: DataFrame, rows: int, classes: DataFrame, docs: DataFrame
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(1), max_rows=1 << OWNER_BITS):
+            for chunk in text_chunks(batch.column(1), max_rows=1 << OWNER_BITS, size=CHUNK_BYTES):
                 found, bounds = shingle_sets(chunk)
                 whole = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
@@ -192,7 +194,7 @@ def _missing_links(members: DataFrame, classes: DataFrame, roots: DataFrame, doc
     left = labelled.where("set_key <> pivot").join(
         small_or_shuffled(mixed, buckets), labelled["bucket"] == mixed["open"], "left_semi"
     )
-    left, rows = keep(left, "buckets")
+    left, _ = keep(left, "buckets")
     wanted, sets = keep(left.select("set_key").distinct(), "buckets")
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_key"), parts).cast("int")
@@ -202,7 +204,8 @@ def _missing_links(members: DataFrame, classes: DataFrame, roots: DataFrame, doc
         F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
     )
     full = _full_sets(wanted, sets, classes, docs).join(classes.select("set_key", "signature", "bands"), "set_key")
-    groups = buckets_for(members.sparkSession, rows, 2000)
+    copies = left.agg(F.sum(parts)).first()[0] or 0  # a member is sent to each block that it is compared in
+    groups = buckets_for(members.sparkSession, copies, 2000)
     grouped = dealt.join(full, "set_key").groupBy(F.pmod("block", F.lit(groups)).alias("group"))
     return grouped.applyInPandas(_links_in_blocks, "a long, b long").distinct()
 

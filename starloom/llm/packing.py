@@ -176,13 +176,18 @@ def pack(
                 names=[*columns, "sequence_id", "offset"],
             )
 
-    columns = [c for c in pieces.columns if c != "row_key"]
+    columns = [c for c in pieces.columns if c != "ids"]
     types = dict(pieces.dtypes)
     ranked = rank_in_groups(
-        pieces.withColumn("at", uniform("row_key", "piece")), rows, ["length"], "at", ["row_key", "piece"], "rank"
+        pieces.select(*columns).withColumn("at", uniform("row_key", "piece")), rows, ["length"], "at", ["row_key", "piece"], "rank"
     )
     schema = ", ".join(f"{c} {types[c]}" for c in columns) + ", sequence_id long, offset long"
-    return ranked.select(*columns, "rank").mapInArrow(place, schema)
+    placed = ranked.select(*columns, "rank").mapInArrow(place, schema)
+    if with_ids:
+        # The ids move once, when all places are known. Repeated rows have equal pieces.
+        held = pieces.groupBy("row_key", "piece").agg(F.first("ids").alias("ids"))
+        placed = placed.join(held, ["row_key", "piece"])
+    return placed.select(*[c for c in pieces.columns if c != "row_key"], "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

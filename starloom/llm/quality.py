@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.features import BITS, indicators, sample, sums
+from starloom.llm.features import BITS, CHUNK_BYTES, indicators, sample, sums
 from starloom.llm.words import text_chunks
 
 SAMPLE_ROWS = 12_000
@@ -111,7 +111,7 @@ def score(docs: DataFrame, model: Classifier, column: str = "score") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.probability(*indicators(c)) for c in text_chunks(batch.column(at))]
+            scores = [shared.value.probability(*indicators(c)) for c in text_chunks(batch.column(at), size=CHUNK_BYTES)]
             found = pa.array(np.concatenate(scores) if scores else np.zeros(0))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*kept, column])
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.features import BITS, indicators, sample, sums
+from starloom.llm.features import BITS, CHUNK_BYTES, indicators, sample, sums
 from starloom.llm.words import text_chunks
 
 SAMPLE_ROWS = 12_000
@@ -123,7 +123,7 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = [shared.value.above(*indicators(c, **WORDS_AND_STEMS)) for c in text_chunks(batch.column(at))]
+            above = [shared.value.above(*indicators(c, **WORDS_AND_STEMS)) for c in text_chunks(batch.column(at), size=CHUNK_BYTES)]
             above = np.concatenate(above) if above else np.zeros((0, 1))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(above.sum(1)), pa.array((above > 0.5).sum(1).astype(np.int32))],

@@ -38,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES + (CHUNK_BYTES >> 2))
+        size = n + (n >> 2)
         for name, base in (("up", _PRIME), ("down", pow(_PRIME, -1, 1 << 64))):
             factors = np.full(size, base, dtype=np.uint64)
             factors[0] = 1
@@ -75,8 +75,8 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray, max_rows: int = 1 << 16) -> Iterator[Texts]:
-    """Split a text column into runs of whole texts of about ``CHUNK_BYTES``; null reads as empty."""
+def text_chunks(column: pa.Array | pa.ChunkedArray, max_rows: int = 1 << 16, size: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """Split a text column into runs of whole texts of about ``size`` bytes; null reads as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if isinstance(column, pa.ChunkedArray):
@@ -89,7 +89,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, max_rows: int = 1 << 16) ->
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(len(column), first + max_rows, max(last, first + 1))
         base = offsets[first]
         yield Texts(first, data[base : offsets[last]], offsets[first : last + 1] - base)

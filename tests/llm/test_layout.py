@@ -124,6 +124,15 @@ def test_benchmark_items_are_found_with_edits(spark, odd_docs, no_docs):
     assert decontaminate.occurrences(odd_docs, items.limit(0)).count() == 0
 
 
+def share_found(items, edited):
+    index, found = decontaminate.index_items(list(range(len(items))), pa.array([" ".join(w) for w in items])), set()
+    for chunk in text_chunks(pa.array([" ".join(w) for w in edited])):
+        words, bounds, _ = decontaminate.word_hashes(chunk)
+        rows = decontaminate.confirm(index, words, bounds, *decontaminate.candidates(index, words, bounds))
+        found |= {(chunk.first + int(text), int(item)) for text, item in rows[:, :2]}
+    return sum((k, k) in found for k in range(len(items))) / len(items)
+
+
 def test_items_edited_up_to_the_tolerance_are_found():
     rng, n, size = random.Random(5), 2000, 40
     items = [[f"w{rng.randrange(10**6)}" for _ in range(size)] for _ in range(n)]
@@ -131,9 +140,16 @@ def test_items_edited_up_to_the_tolerance_are_found():
     for words in edited:
         for k in rng.sample(range(size), int(decontaminate.TOLERANCE * size)):
             words[k] = f"x{rng.randrange(10**6)}"
-    index, found = decontaminate.index_items(list(range(n)), pa.array([" ".join(w) for w in items])), set()
-    for chunk in text_chunks(pa.array([" ".join(w) for w in edited])):
-        words, bounds, _ = decontaminate.word_hashes(chunk)
-        rows = decontaminate.confirm(index, words, bounds, *decontaminate.candidates(index, words, bounds))
-        found |= {(chunk.first + int(text), int(item)) for text, item in rows[:, :2]}
-    assert sum((k, k) not in found for k in range(n)) <= n / 1000
+    assert share_found(items, edited) >= 1 - 1 / 1000
+
+
+@pytest.mark.parametrize("size", [5, 14, 25, 59])
+def test_items_with_words_added_or_left_out_are_found(size):
+    rng, n = random.Random(size), 500
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(size)] for _ in range(n)]
+    longer, shorter = [list(w) for w in items], [list(w) for w in items]
+    for words, cut in zip(longer, shorter):
+        for _ in range(int(decontaminate.TOLERANCE * size)):
+            words.insert(rng.randrange(len(words) + 1), f"x{rng.randrange(10**6)}")
+            del cut[rng.randrange(len(cut))]
+    assert share_found(items, longer) >= 0.99 and share_found(items, shorter) >= 0.99

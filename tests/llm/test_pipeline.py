@@ -40,4 +40,5 @@ def test_one_document_of_each_group_stays(spark, odd_docs, tables):
 
 def test_all_stages_in_a_row(spark, tables):
     packed = corpus_pipeline.run(spark, tables)
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
+    assert all(len(r["ids"]) == r["length"] for r in packed.collect())
