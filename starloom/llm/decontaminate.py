@@ -37,7 +37,8 @@ _SEEDS = mix(np.arange(1, WALKS + 1, dtype=np.uint64)) | np.uint64(1)
 # Run lengths in words, and for each the places of every walk that are compared; a walk never leaves its run.
 # Items too short for a run are found by their first word alone, in one walk.
 _RUNS = {1: np.zeros((1, 0), dtype=np.int64)} | {
-    size: np.sort([_rng.choice(np.arange(1, size), min(SAMPLED, size - 1), replace=False) for _ in range(WALKS)], axis=1)
+    # Longer runs hold more edits, so fewer of their walks agree.
+    size: np.sort([_rng.choice(np.arange(1, size), min(SAMPLED, size - 1), replace=False) for _ in range(WALKS - 16 + size // 2)], axis=1)
     for size in (4, 8, 16, 32)
 }
 

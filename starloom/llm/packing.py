@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm.stored import keep, rank_in_groups, uniform
 
 PIECES = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 class WordIds(dict):
