@@ -24,6 +24,8 @@ from starloom.llm.stored import keep, rank_in_groups, uniform
 
 PIECES = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_WORDS = 250_000
+# Documents whose ids are held before they are passed on.
+ROWS_AT_ONCE = 500
 
 
 class WordIds(dict):
@@ -68,7 +70,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(tokenizer_file)
-        for batch in batches:
+        for batch in (b.slice(first, ROWS_AT_ONCE) for b in batches for first in range(0, len(b), ROWS_AT_ONCE)):
             rows = []
             for key, doc, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
                 ids = ids_of.encode((text.as_py() or "").encode()) + end
