@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from starloom.llm import components, license_notices, licenses, neardup
 from starloom.llm.words import find_words, hash_words, text_chunks
@@ -134,3 +135,33 @@ def test_close_relatives_among_licenses_are_told_apart(spark):
     docs = [(i, f"{LINE}\n{text}\n{LINE}") for i, text in enumerate(expected)]
     found = licenses.scan(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == list(enumerate(expected.values()))
+
+
+def common_words(a: list, b: list) -> int:
+    """Most words that two sequences share in order, by plain alignment."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        corner = 0
+        for j, y in enumerate(b, 1):
+            corner, row[j] = row[j], corner + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+@pytest.mark.parametrize("name", ["CC0-1.0", "GPL-2.0", "MIT"])
+def test_licenses_with_passages_added_or_left_out_match_plain_alignment(spark, name):
+    text = max((t for n, t in license_notices.NOTICES if n == name), key=len).split()
+    half, eighth = len(text) // 2, len(text) // 8
+    docs = []
+    for added in (0, 7, 30):
+        docs.append(text[:half] + [f"w{i}" for i in range(added)] + text[half:])
+    docs.append(text[: half - eighth] + text[half:])
+    docs.append(text[:eighth] + ["new"] * 30 + text[eighth:half] + text[half + eighth // 2 :])
+    docs.append(text + text)
+    rows = [(i, f"{LINE}\n{' '.join(words)}\n{LINE}") for i, words in enumerate(docs)]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "first_byte").collect()
+    assert [(r["doc_id"], r["license"]) for r in found] == [(i, name) for i in (0, 1, 2, 3, 4, 5, 5)]
+    for r in found[:5]:
+        words = docs[r["doc_id"]]
+        assert abs(r["coverage"] - common_words(text, words) / len(text)) < 0.01
+        assert abs(len(r["notice"].split()) - len(words)) <= 2
+    assert all(r["coverage"] == 1 for r in found[5:])
