@@ -20,11 +20,17 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Per measure, the least deviation that counts as unusual: a group whose documents
-# are all alike would otherwise reject on the smallest difference.
-TOLERANCE = {"symbols": 0.05, "repeated_lines": 0.08, "repeated_words": 0.05, "word_length": 0.75, "capitals": 0.06}
-SPREAD = 5.0
-MIN_GROUP_ROWS = 200
+# How far beyond the middle half of its group a measure may lie, in distances from the group's median to its
+# quartile, and the least distance assumed, so that a group of mostly equal texts still takes others.
+SPREAD = {"symbols": 8.0, "repeated_lines": 5.0, "repeated_words": 5.0, "word_length": 8.0, "capitals": 8.0}
+LEAST_DISTANCE = {"symbols": 0.003, "repeated_lines": 0.02, "repeated_words": 0.01, "word_length": 0.1, "capitals": 0.002}
+# Most texts repeat nothing: their usual range comes from those that do.
+WHERE_PRESENT = ("repeated_lines", "repeated_words")
+TWO_SIDED = ("word_length", "capitals")
+# A source's limits are mixed with those of its language, which count as so many documents.
+LANGUAGE_WEIGHT = 50
+# One symbol says little about a short text: symbols are measured as if it had so many more words.
+PLAIN_WORDS = 100
 
 
 def _repeated_words(documents: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def _measures() -> dict[str, Column]:
     """The measures compared with other documents; null for a text without words."""
     return {
-        "symbols": F.try_divide("n_symbols", "n_words"),
+        "symbols": F.col("n_symbols") / (F.col("n_words") + PLAIN_WORDS),
         "repeated_lines": F.try_divide("n_dup_lines", "n_lines"),
         "repeated_words": F.try_divide("n_repeat_words", "n_words"),
         "word_length": F.try_divide("word_chars", "n_words"),
@@ -96,28 +102,44 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def usual_ranges(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """Per language and source, the lowest and highest usual value of every measure.
 
-    Sketches are combined before the shuffle, so a group that holds most rows
-    costs no more than others. A source with fewer than ``MIN_GROUP_ROWS``
-    documents takes the merged sketch of its language.
+    Only texts that pass the base rule count. Sketches are combined before the
+    shuffle, so a group that holds most rows costs no more than others. Limits
+    are those of the group's own sketch, drawn towards its language's the fewer
+    documents the group has. A limit is null if no text of the language shows
+    the measure at all.
     """
     wide, narrow = groups
-    worded = measured.where("n_words > 0").select(*groups, *[m.alias(k) for k, m in _measures().items()])
-    own = worded.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.kll_sketch_agg_double(k).alias(k) for k in TOLERANCE]
+    values = {k: F.when(m > 0, m) if k in WHERE_PRESENT else m for k, m in _measures().items()}
+    own = measured.where(~_base_failed()).select(*groups, *[m.alias(k) for k, m in values.items()]).groupBy(*groups).agg(
+        *[F.count(k).alias(f"rows_{k}") for k in SPREAD], *[F.kll_sketch_agg_double(k).alias(k) for k in SPREAD]
     )
     merged = own.groupBy(F.col(wide).alias("__wide")).agg(
-        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in TOLERANCE]
+        *[F.sum(f"rows_{k}").alias(f"all_rows_{k}") for k in SPREAD],
+        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in SPREAD],
     )
     both = own.join(merged, own[wide].eqNullSafe(merged["__wide"]))
+
+    def limit(name: str, prefix: str, quartile: float) -> Column:
+        middle, outer = (F.kll_sketch_get_quantile_double(f"{prefix}{name}", F.lit(q)) for q in (0.5, quartile))
+        distance = SPREAD[name] * F.greatest(F.abs(outer - middle), F.lit(LEAST_DISTANCE[name]))
+        rows = F.col(f"all_rows_{name}" if prefix else f"rows_{name}")
+        return F.when(rows > 0, outer + distance if quartile > 0.5 else outer - distance)
+
     ranges = []
-    for name, tolerance in TOLERANCE.items():
-        sketch = F.when(F.col("rows") >= MIN_GROUP_ROWS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        ranges.append((low - SPREAD * F.greatest(middle - low, F.lit(tolerance))).alias(f"least_{name}"))
-        ranges.append((high + SPREAD * F.greatest(high - middle, F.lit(tolerance))).alias(f"most_{name}"))
+    for name in SPREAD:
+        share = F.col(f"rows_{name}") / (F.col(f"rows_{name}") + LANGUAGE_WEIGHT)
+        for side, quartile in (("least", 0.25), ("most", 0.75)):
+            if side == "most" or name in TWO_SIDED:
+                general = limit(name, "all_", quartile)
+                mixed = share * F.coalesce(limit(name, "", quartile), general) + (1 - share) * general
+                ranges.append(mixed.alias(f"{side}_{name}"))
     return both.select(F.col(wide).alias("__wide"), F.col(narrow).alias("__narrow"), *ranges)
 
 
@@ -134,15 +156,14 @@ def judge(docs: DataFrame, keep_text: bool = True, groups: tuple[str, str] = ("l
     measured = measure(docs).select(*[c for c in columns if c not in counts], *counts)
     stored, _ = keep(measured, "rules")
     ranges, _ = keep(usual_ranges(stored, groups), "rules")  # its known size decides how the join below runs
-    inside = reduce(
-        lambda a, b: a & b,
-        [m.between(F.col(f"least_{k}"), F.col(f"most_{k}")) for k, m in _measures().items()],
-    )
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    outside = [m > F.col(f"most_{k}") for k, m in _measures().items()]
+    outside += [m < F.col(f"least_{k}") for k, m in _measures().items() if k in TWO_SIDED]
+    unusual = reduce(lambda a, b: a | b, [F.coalesce(o, F.lit(False)) for o in outside])
+    base = _base_failed()
     same = stored[groups[0]].eqNullSafe(ranges["__wide"]) & stored[groups[1]].eqNullSafe(ranges["__narrow"])
     joined = stored.join(ranges, same, "left")
     return joined.select(
         *[c for c in stored.columns if c not in ("base_failed", "kept")],
         base.alias("base_failed"),
-        (~base & F.coalesce(inside, F.lit(False))).alias("kept"),
+        (~base & ~unusual).alias("kept"),
     )

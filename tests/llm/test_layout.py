@@ -111,6 +111,52 @@ def test_rule_counts_and_verdicts(spark, odd_docs, no_docs):
     assert rules.judge(no_docs).count() == 0
 
 
+def test_usual_ranges_follow_their_groups(spark):
+    rng = random.Random(5)
+    rows = []  # measured texts of three sources: plain ones, ones full of symbols and repeats, and a small source
+    for source, n, rate in (("plain", 900, 1), ("tables", 900, 12), ("small", 10, 12)):
+        for _ in range(n):
+            repeats = rng.choice((0, 0, 0, rng.randrange(1, 4) * rate))
+            rows.append(("en", source, 300, 1500 + rng.randrange(100) * rate, rng.randrange(9) * rate, 20 * rate, 60, repeats // 3, repeats))
+    names = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
+    measured = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{n} long" for n in names))
+    ranges = {r["__narrow"]: r for r in rules.usual_ranges(measured).collect()}
+
+    def exact(name: str, source: str | None) -> tuple[float, int]:
+        values = measured.where("true" if source is None else f"source = '{source}'").select(rules._measures()[name].alias("v")).toPandas()["v"]
+        values = values[values > 0] if name in rules.WHERE_PRESENT else values
+        middle, upper = values.quantile([0.5, 0.75], interpolation="lower")
+        return upper + rules.SPREAD[name] * max(upper - middle, rules.LEAST_DISTANCE[name]), len(values)
+
+    for name in rules.SPREAD:
+        general, _ = exact(name, None)
+        for source in ranges:
+            own, n = exact(name, source)
+            mixed = (n * own + rules.LANGUAGE_WEIGHT * general) / (n + rules.LANGUAGE_WEIGHT)
+            assert abs(ranges[source][f"most_{name}"] - mixed) <= 0.15 * mixed  # sketches are off by about 1% of ranks
+        assert ranges["plain"][f"most_{name}"] < ranges["tables"][f"most_{name}"]
+
+
+def test_every_measure_can_reject(spark):
+    rng = random.Random(2)
+
+    def text(words: int = 120) -> list[str]:
+        return ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 8))) for _ in range(words)]
+
+    usual = [" ".join(text()) for _ in range(300)]
+    odd = {
+        "symbols": " ".join(w + "#" for w in text()), "capitals": " ".join(w.upper() for w in text()),
+        "word_length": " ".join(w * 4 for w in text()), "repeated_lines": "\n".join(line for w in text() for line in (w, "ab")),
+        "repeated_words": " ".join([*(t := text(200)), *t[:18]]),
+    }
+    # A few texts with one short repeat each show what is usual where anything repeats.
+    repeats = [" ".join([*(t := text(400)), *t[:5]]) + "\nx y\nx y\n" + "\n".join(" ".join(text(3)) for _ in range(60)) for _ in range(40)]
+    rows = [(i, t, "en", "a") for i, t in enumerate([*usual, *repeats, *odd.values()])]
+    judged = rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).orderBy("doc_id").collect()
+    assert sum(r["kept"] for r in judged[: -len(odd)]) == len(rows) - len(odd)
+    assert {k: (r["kept"], r["base_failed"]) for k, r in zip(odd, judged[-len(odd) :])} == {k: (False, False) for k in odd}
+
+
 def test_benchmark_items_are_found_with_edits(spark, odd_docs, no_docs):
     item = "Which ancient harbour city first traded amber, salt and painted glass with the northern islands?"
     changed = item.replace("painted", "coloured").replace("first ", "")
