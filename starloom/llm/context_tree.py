@@ -30,8 +30,6 @@ SPACE, END = 0x20, 0x0A
 SHARED_GRAMS = 1 << 21
 GRAMS_PER_TASK = 500_000
 MEMO_BITS = 20
-# A context joins the tree once it was seen this often; rarer ones end at their parent.
-LEAST_COUNT = 2
 
 
 def plain_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -166,9 +164,7 @@ def mixed(grams: np.ndarray, levels: dict[int, Level], chances: np.ndarray | Non
     context, symbol = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
     chances = np.full((len(grams), 8), np.nan) if chances is None else chances.copy()
     for depth, level in levels.items():
-        seen = level.zeros + level.ones
-        often = seen >= LEAST_COUNT
-        nodes, stops, ones = level.node[often], level.stop[often], ((level.ones + 0.5) / (seen + 1))[often]
+        nodes, stops, ones = level.node, level.stop, (level.ones + 0.5) / (level.zeros + level.ones + 1)
         if not len(nodes):
             continue
         for decided in range(8):

@@ -1,5 +1,6 @@
 """Learned operators: held-out accuracy on made-up texts, sums of probabilities and odd rows."""
 
+import collections
 import math
 import random
 
@@ -83,6 +84,53 @@ def test_context_tree_is_a_probability_and_predicts(spark, odd_docs, no_docs):
     assert language_model.score(no_docs, no_docs).count() == 0
 
 
+def plain_tree_score(training: list[str], text: str) -> float:
+    """Log10 probability of a text under a context tree kept in dictionaries, one decision after the other."""
+    depth = context_tree.DEPTH
+
+    def decisions(t: str):
+        coded = b"\n" * depth + b"".join(w.encode() + b" " for w in t.split()) + b"\n"
+        for i in range(depth, len(coded)):
+            bits = f"{coded[i]:08b}"
+            for k in range(8):
+                yield [(coded[i - d : i], bits[:k]) for d in range(depth + 1)], int(bits[k])
+
+    counts = collections.defaultdict(lambda: [0, 0])
+    for t in training:
+        for nodes, bit in decisions(t):
+            for node in nodes:
+                counts[node][bit] += 1
+    own = {n: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for n, (a, b) in counts.items()}
+    below, weighted = collections.defaultdict(float), {}
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        full = len(node[0]) == depth
+        weighted[node] = own[node] if full else np.logaddexp(own[node], below[node]) - math.log(2)
+        if node[0]:
+            below[node[0][1:], node[1]] += weighted[node]
+    total = 0.0
+    for nodes, bit in decisions(text):
+        chance = None
+        for node in reversed(nodes):
+            if node in counts:
+                a, b = counts[node]
+                stop = 1.0 if len(node[0]) == depth else math.exp(own[node] - math.log(2) - weighted[node])
+                one = (b + 0.5) / (a + b + 1)
+                chance = one if chance is None else stop * one + (1 - stop) * chance
+        chance = 0.5 if chance is None else chance
+        total += math.log10(chance if bit else 1 - chance)
+    return total
+
+
+def test_scores_equal_a_plain_context_tree(spark):
+    training = [prose("cc", 12, longest=6) for _ in range(12)] + ["once only", ""]
+    texts = [training[0], prose("cc", 9), "once more zebra", "", "Ünseen Q"]
+    frame = [spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, training)]
+    scored = {r["doc_id"]: r["score"] for r in language_model.score(*frame).collect()}
+    for i, text in enumerate(texts):
+        lower = "".join(c.lower() if c.isascii() else c for c in text)
+        assert math.isclose(scored[i], plain_tree_score(training, lower), rel_tol=1e-9)
+
+
 def test_contexts_beyond_the_shared_table_count_in_full(spark, monkeypatch):
     docs = spark.createDataFrame([(i, prose("cc", 60, longest=6)) for i in range(30)], "doc_id long, text string")
     whole = {r["doc_id"]: r["score"] for r in language_model.score(docs, docs.where("doc_id > 3")).collect()}
