@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import keep, rank_in_groups, uniform
+from starloom.llm.stored import keep, rank_in_groups, small_or_shuffled, uniform
 
-PIECES = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_WORDS = 250_000
 # Documents whose ids are held before they are passed on.
 ROWS_AT_ONCE = 500
@@ -85,7 +85,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     schema = PIECES + (", ids array<int>" if with_ids else "")
     names = [c.split()[0] for c in schema.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
-    keyed = docs.select(uniform("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), "text")
     return keyed.mapInArrow(cut, schema)
 
 
@@ -178,18 +178,17 @@ def pack(
                 names=[*columns, "sequence_id", "offset"],
             )
 
-    columns = [c for c in pieces.columns if c != "ids"]
+    # Token ids stay where they are: only their pieces' places move.
+    columns = ["row_id", "piece"] if with_ids else pieces.columns
     types = dict(pieces.dtypes)
     ranked = rank_in_groups(
-        pieces.select(*columns).withColumn("at", uniform("row_key", "piece")), rows, ["length"], "at", ["row_key", "piece"], "rank"
+        pieces.drop("ids").withColumn("at", uniform("row_id", "piece")), rows, ["length"], "at", ["row_id", "piece"], "rank"
     )
     schema = ", ".join(f"{c} {types[c]}" for c in columns) + ", sequence_id long, offset long"
-    placed = ranked.select(*columns, "rank").mapInArrow(place, schema)
+    placed = ranked.mapInArrow(place, schema)
     if with_ids:
-        # The ids move once, when all places are known. Repeated rows have equal pieces.
-        held = pieces.groupBy("row_key", "piece").agg(F.first("ids").alias("ids"))
-        placed = placed.join(held, ["row_key", "piece"])
-    return placed.select(*[c for c in pieces.columns if c != "row_key"], "sequence_id", "offset")
+        placed = pieces.join(small_or_shuffled(placed, rows), ["row_id", "piece"])
+    return placed.select(*[c for c in pieces.columns if c != "row_id"], "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
