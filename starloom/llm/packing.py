@@ -11,7 +11,9 @@ logarithmic time. Tasks then look each piece up in the plan.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,36 +22,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import keep, rank_in_groups, small_or_shuffled, uniform
+from starloom.llm.stored import keep, rank_in_groups, rows_to_python, small_or_shuffled, uniform
 
 PIECES = "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 # Documents whose ids are held before they are passed on.
 ROWS_AT_ONCE = 500
+# Letters that normalising only lower-cases, then ASCII punctuation.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of words between blanks, filled on first use.
 
-    The vocabulary never joins tokens across blanks, nor a letter and a
-    following full stop or comma, so a text's ids are its words' ids in order.
+    The vocabulary never joins tokens across blanks, nor letters and following
+    punctuation, so a text's ids are its words' ids in order. Most new words are
+    plain letters, which go straight to the tokenizer's model: its steps before
+    that, normalising and splitting, take most of the time and only lower-case them.
     It ignores case except in control tokens such as ``<|endoftext|>``, so only
     texts without them are lower-cased to share cached words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the model spells letters beyond ASCII.
+        self.spelling = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xDF, 0x100)}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        plain = LETTERS_THEN_MARKS(text)
+        if plain and plain[1] and plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
         else:
-            ids = np.array(
-                self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4"
-            ).tobytes()
+            if plain:
+                found = [t.id for t in self.model.tokenize(text.lower().translate(self.spelling))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
         self[word] = ids
         return ids
 
@@ -81,6 +96,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], names=names
             )
+        # The worker process stays for later stages, which need its memory.
+        ids_of.clear()
+        pa.default_memory_pool().release_unused()
 
     schema = PIECES + (", ids array<int>" if with_ids else "")
     names = [c.split()[0] for c in schema.split(", ")]
@@ -158,7 +176,8 @@ def pack(
     longer than ``capacity`` are cut. Repeated rows are packed as often as they
     occur. ``with_ids`` adds the token ids. An empty table gives an empty result.
     """
-    pieces, rows = keep(tokenised_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
+    with rows_to_python(docs.sparkSession, ROWS_AT_ONCE):
+        pieces, rows = keep(tokenised_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = best_fit_decreasing(lengths, capacity)
     # Lengths and ranks as one sorted key: a piece belongs to the last plan row at or before it.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,18 @@ def keep(df: DataFrame, job: str) -> tuple[DataFrame, int]:
     return write_and_reload(df, new_run_dir(df.sparkSession, job))
 
 
+@contextmanager
+def rows_to_python(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python at most ``rows`` rows at a time in the jobs run meanwhile, since both sides hold them in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_or_shuffled(side: DataFrame, rows: int) -> DataFrame:
     """Broadcast ``side`` if its measured row count allows, else leave the join to the planner."""
     return F.broadcast(side) if rows <= BROADCAST_ROWS else side

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm import decontaminate, packing, rules, sharding
+from starloom.llm.stored import rows_to_python
 from starloom.llm.words import text_chunks
 
 from .conftest import LINE
@@ -56,6 +57,27 @@ def test_cached_words_give_the_tokens_of_the_whole_text():
         assert list(memoryview(words.encode(text.encode())).cast("I")) == whole, text
 
 
+def test_new_plain_words_need_only_the_model():
+    words = packing.WordIds(TOKENIZER)
+    whole, words.tokenizer = words.tokenizer, None
+    rng = random.Random(3)
+    letters = [chr(n) for n in range(0x41, 0x100) if chr(n).isalpha() and chr(n) not in "ªµº"]
+    marks = [chr(n) for n in range(0x21, 0x7F) if not chr(n).isalnum()]
+    for _ in range(3000):
+        word = "".join(rng.choices(letters, k=rng.randint(0, 9)) + rng.choices(marks, k=rng.choice([0, 0, 1, 3])))
+        ids = whole.encode(word, add_special_tokens=False).ids
+        assert list(memoryview(words.encode(word.encode())).cast("I")) == ids, word
+
+
+def test_packing_hands_few_texts_at_a_time_to_python(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, sizes = spark.conf.get(name), "n long"
+    count = lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches)
+    with rows_to_python(spark, 30):
+        assert sorted(r["n"] for r in spark.range(0, 100, 1, 1).mapInArrow(count, sizes).collect()) == [10, 30, 30, 30]
+    assert spark.conf.get(name) == before
+
+
 def test_packed_tokens_are_the_tokenizers(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer
 
